@@ -72,7 +72,7 @@ def parse_decimal_comma(column, precision: int = 19, scale: int = 2, mark: str =
     c = _c(column)
     pattern = _DECIMAL_COMMA if mark == "," else r"^[0-9]+(" + "\\" + mark + r"[0-9]{1,2})?$"
     text = F.replace(c, F.lit(mark), F.lit("."))
-    return F.when(c.rlike(pattern), F.try_cast(text, f"decimal({precision},{scale})"))
+    return F.when(c.rlike(pattern), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def null_if_token(column, tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> Column:

@@ -75,7 +75,7 @@ def column_stats(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
                  F.col(f"_w{i}").alias("avg_width"))
         for i, c in enumerate(columns)])))
     distinct = (_unpivot(df, columns).where(F.col("value").isNotNull())
-                .groupBy("column", "value").agg()
+                .distinct()
                 .groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct")))
     return (per_col.join(distinct, "column", "left")
             .select("column", F.col("null_fraction").cast("double").alias("null_fraction"),

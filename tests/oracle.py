@@ -24,12 +24,12 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return round(float(v), 6)
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple((k, _norm(x)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     return v
 
 
