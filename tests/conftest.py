@@ -1,9 +1,13 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 @pytest.fixture(scope="session")
 def data_dir():
@@ -15,6 +19,17 @@ def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -27,6 +42,7 @@ def spark():
                .appName("corpreg-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
