@@ -112,26 +112,32 @@ def route_archives(manifest: DataFrame, specs: Iterable[TableSpec] = REGISTRY) -
 # ------------------------------------------------------------------ parsing
 
 
-def _open_bytes(location: str) -> bytes:
-    """Read a file through Arrow's filesystem layer (local, HDFS, object stores)."""
+def _open_file(location: str):
+    """Open a file for random access through Arrow's filesystem layer.
+
+    Works for local, HDFS and object-store URIs; the ZIP reader seeks to the
+    central directory and streams the member, so the archive is never held
+    in memory whole.
+    """
     from pyarrow import fs
 
     filesystem, path = fs.FileSystem.from_uri(location)
-    with filesystem.open_input_file(path) as f:
-        return f.read()
+    return filesystem.open_input_file(path)
 
 
-def parse_archive(data: bytes, n_cols: int, dialect: Dialect = REGISTRY_DIALECT
+def parse_archive(data, n_cols: int, dialect: Dialect = REGISTRY_DIALECT
                   ) -> Iterator[tuple[int | None, list[str | None] | None, str | None, str | None, int | None]]:
     """Parse one archive; yields ``(record, fields, status, reason, n_rows)``.
 
+    ``data`` is the archive's bytes or a seekable binary file.
+
     Record rows come first, in file order, numbered from 1 among non-blank
     records; short records are padded with nulls and empty fields are null.
     The last item is the archive's status row: ``ok`` with its record count,
     or ``failed`` with a reason. Only data errors fail an archive.
     """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(data))
+        zf = zipfile.ZipFile(io.BytesIO(data) if isinstance(data, (bytes, bytearray)) else data)
         members = zf.infolist()
     except (zipfile.BadZipFile, EOFError, ValueError, OSError):
         yield None, None, "failed", UNREADABLE, None
@@ -186,10 +192,12 @@ def _parser(n_cols_by_table: dict[str, int], dialect: Dialect, batch_rows: int):
             paths = batch.column("path").to_pylist()
             tables = batch.column("table").to_pylist()
             for i, (path, table) in enumerate(zip(paths, tables)):
-                # One archive's bytes at a time, never the whole batch's.
+                # One archive at a time: its stored bytes, or a file streamed
+                # from its location.
                 data = contents[i].as_py() if contents is not None else None
-                if data is None and locations is not None:
-                    data = _open_bytes(locations[i])
+                handle = None
+                if data is None and locations is not None and locations[i] is not None:
+                    handle = data = _open_file(locations[i])
                 if data is None:
                     data = b""
                 for record, fields, status, reason, n_rows in parse_archive(
@@ -203,6 +211,8 @@ def _parser(n_cols_by_table: dict[str, int], dialect: Dialect, batch_rows: int):
                     cols["n_rows"].append(n_rows)
                     if len(cols["path"]) >= batch_rows:
                         yield flush()
+                if handle is not None:
+                    handle.close()
         if cols["path"]:
             yield flush()
 

@@ -134,3 +134,21 @@ def test_refresh_writes_good_tables_and_keeps_old(spark, manifest, tmp_dir):
 def test_unknown_format_rejected_before_work():
     with pytest.raises(ValueError):
         check_format("xlsx")
+
+
+def test_parse_from_folder_locations(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "shards")
+    os.makedirs(os.path.join(folder, "2025-07", "extra"))
+    good = _zip([("m.csv", GOOD_EMPRESAS)])
+    for rel, data in [("2025-07/Empresas0.zip", good), ("2025-07/extra/Empresas6.zip", good),
+                      ("2025-07/Socios0.zip", b"broken")]:
+        with open(os.path.join(folder, rel), "wb") as f:
+            f.write(data)
+    listing = arc.list_archive_folder(spark, folder)
+    assert sorted(r["path"] for r in listing.collect()) == [
+        "2025-07/Empresas0.zip", "2025-07/Socios0.zip", "2025-07/extra/Empresas6.zip"]
+    parsed = arc.parse_archives(arc.route_archives(listing))
+    ledger = {r["path"]: (r["status"], r["n_rows"]) for r in arc.statuses(parsed).collect()}
+    assert ledger == {"2025-07/Empresas0.zip": ("ok", 3), "2025-07/extra/Empresas6.zip": ("ok", 3),
+                      "2025-07/Socios0.zip": ("failed", None)}
+    assert arc.good_rows(parsed, EMPRESAS).count() == 6
