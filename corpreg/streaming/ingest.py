@@ -42,18 +42,44 @@ def archive_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     ``path`` is made relative to the landing folder. Files of any age are
     taken: shards are often older than the stream.
     """
-    tail = landing.split("://", 1)[-1].rstrip("/") + "/"
     raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
            .option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "*.zip")
            .option("maxFilesPerTrigger", str(max_files_per_trigger))
            .option("maxFileAge", "36500d")
            .load(landing))
-    start = F.instr(F.col("path"), tail) + len(tail)
-    return raw.select(F.col("path").substr(start, F.lit(1 << 30)).alias("path"),
+    return raw.select(_relative(F.col("path"), landing).alias("path"),
                       F.col("modificationTime").alias("modified"), "length", "content")
 
 
+def _relative(path, landing: str):
+    tail = landing.split("://", 1)[-1].rstrip("/") + "/"
+    return path.substr(F.instr(path, tail) + len(tail), F.lit(1 << 30))
+
+
+def with_empty_files(batch: DataFrame, batch_id: int, checkpoint: str, landing: str
+                     ) -> DataFrame:
+    """The batch plus a row for each of its zero-byte files, with empty content.
+
+    File scans skip zero-byte files, so they never appear as rows; the file
+    source's log in the checkpoint still names every file of the batch. An
+    empty archive then gets its ledger row (``unreadable``) like any other.
+    """
+    spark = batch.sparkSession
+    entry = "path string, timestamp long, batchId long"
+    log = (spark.read.text(f"{checkpoint.rstrip('/')}/sources/0")
+           .where(F.col("value").startswith("{"))
+           .select(F.from_json("value", entry).alias("e")).select("e.*")
+           .where(F.col("batchId") == batch_id))
+    files = log.select(_relative(F.col("path"), landing).alias("path"),
+                       F.timestamp_millis("timestamp").alias("modified"))
+    missing = (files.join(batch.select("path"), "path", "left_anti")
+               .where(F.col("path").endswith(".zip"))
+               .select("path", "modified", F.lit(0).cast("bigint").alias("length"),
+                       F.lit(b"").cast("binary").alias("content")))
+    return batch.select("path", "modified", "length", "content").unionByName(missing)
+
+
 def process_batch(batch: DataFrame, batch_id: int, out_root: str,
                   specs: Iterable[TableSpec] = REGISTRY) -> None:
     """Parse one micro-batch of archives and write its rows and ledger idempotently."""
@@ -75,11 +101,22 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str,
 
 
 def start_ingest(stream: DataFrame, out_root: str, checkpoint: str,
-                 specs: Iterable[TableSpec] = REGISTRY, available_now: bool = True):
-    """Start the ingest query; ``available_now`` processes what has landed, then stops."""
+                 specs: Iterable[TableSpec] = REGISTRY, available_now: bool = True,
+                 landing: str | None = None):
+    """Start the ingest query; ``available_now`` processes what has landed, then stops.
+
+    With ``landing`` (the folder given to :func:`archive_stream`), zero-byte
+    archives are ledgered too, from the stream's file log.
+    """
     specs = list(specs)
+
+    def run(df: DataFrame, b: int) -> None:
+        if landing is not None:
+            df = with_empty_files(df, b, checkpoint, landing)
+        process_batch(df, b, out_root, specs)
+
     writer = (stream.writeStream
-              .foreachBatch(lambda df, b: process_batch(df, b, out_root, specs))
+              .foreachBatch(run)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -86,7 +86,7 @@ def test_stream_restart_appends_once(spark, tmp_dir):
     os.makedirs(os.path.join(landing, "2025-07"))
     # Made-up shard contents for the test.
     shards = {"Empresas0.zip": _zip('"1";"A"\n"2";"B"\n'), "Empresas1.zip": _zip('"3";"C"\n'),
-              "Socios0.zip": b"broken", "Socios1.zip": _zip('"1";"2";"ANA"\n')}
+              "Socios0.zip": b"broken", "Socios1.zip": _zip('"1";"2";"ANA"\n'), "Socios2.zip": b""}
     out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
     # Two shards land and are ingested; the stream stops; two more land and
     # the restarted stream picks up only those.
@@ -96,12 +96,13 @@ def test_stream_restart_appends_once(spark, tmp_dir):
             f.write(data)
         t = (dt.datetime(2025, 7, 1) + dt.timedelta(hours=i)).timestamp()
         os.utime(path, (t, t))
-        if i in (1, 3):
-            q = start_ingest(archive_stream(spark, landing, max_files_per_trigger=1), out, ckpt)
+        if i in (1, 4):
+            q = start_ingest(archive_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                             landing=landing)
             q.awaitTermination()
     tally = {r["table"]: (r["n_archives"], r["n_good"], r["n_rows"])
              for r in ingest_tally(spark, out).collect()}
-    assert tally == {"empresas": (2, 2, 3), "socios": (2, 1, 1)}
+    assert tally == {"empresas": (2, 2, 3), "socios": (3, 1, 1)}
     from corpreg.specs import EMPRESAS
 
     assert read_ingested(spark, out, EMPRESAS).count() == 3
