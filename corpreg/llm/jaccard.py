@@ -132,42 +132,43 @@ def set_signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
               "parity array<long>")
 
 
-def _set_table(docs: DataFrame, ids: DataFrame, rule: Similarity) -> DataFrame:
+def _shingle_sets(docs: DataFrame, ids: DataFrame, rule: Similarity) -> DataFrame:
     """The whole shingle sets of the documents in ``ids`` (a column ``set_id``)."""
     schema = pa.schema([("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def shingle(batches):
         for batch in batches:
-            ids, sets, size = batch["doc_id"].to_pylist(), [], 0
-            first = 0
+            doc_ids, sets, first, size = batch["doc_id"].to_pylist(), [], 0, 0
             for i, shingles in _sets(batch, rule):
                 sets.append(shingles.view(np.int64))
                 size += len(shingles)
-                if size > 500_000 or i == len(ids) - 1:
+                if size > 500_000 or i == len(doc_ids) - 1:
                     yield pa.RecordBatch.from_pydict(
-                        {"set_id": ids[first:i + 1], "shingles": sets}, schema=schema)
+                        {"set_id": doc_ids[first:i + 1], "shingles": sets}, schema=schema)
                     first, sets, size = i + 1, [], 0
 
-    kept = docs.select("doc_id", "text").join(
-        ids.withColumnRenamed("set_id", "doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    return kept.mapInArrow(shingle, "set_id long, shingles array<long>")
+    return (docs.select("doc_id", "text")
+            .join(ids.withColumnRenamed("set_id", "doc_id"), "doc_id", "left_semi")
+            .mapInArrow(shingle, "set_id long, shingles array<long>"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, shingles: DataFrame, rule: Similarity
-              ) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose sets are similar enough.
 
     Parity vectors differ in at most as many bits as the sets differ in
-    shingles, which settles most pairs without their sets.
+    shingles, which settles most pairs without their sets. Only documents of
+    the other pairs are shingled again.
     """
     size = {k: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"n_{k}"),
                            F.col("parity").alias(f"parity_{k}")) for k in "ab"}
     n, m = F.col("n_a"), F.col("n_b")
     differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
                      for i in range(PARITY_WORDS)), F.lit(0))
-    near = (pairs.join(size["a"], "a").join(size["b"], "b")
-            .where(rule.sizes_fit(n, m) & (differing <= n + m - 2 * rule.overlap(n, m)))
-            .select("a", "b", "n_a", "n_b"))
+    near = staged(pairs.join(size["a"], "a").join(size["b"], "b")
+                  .where(rule.sizes_fit(n, m) & (differing <= n + m - 2 * rule.overlap(n, m)))
+                  .select("a", "b", "n_a", "n_b"), "near-pairs")
+    ids = staged(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "near-sets")
+    shingles = staged(_shingle_sets(docs, ids, rule), "shingles")
     whole = {k: shingles.toDF(k, f"shingles_{k}") for k in "ab"}
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (near.join(whole["a"], "a").join(whole["b"], "b")
@@ -213,12 +214,9 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
                              & close(F.col("n"), F.col("pos"), p["n"], p["pos"]))
                 .select(p["group_id"].alias("a"), "group_id")
                 .unionByName(large.select(F.col("group_id").alias("a"), "group_id")).distinct())
-    wanted = (shared.select("group_id").unionByName(large).distinct()
-              .join(members, "group_id").select("set_id"))
-    shingles = staged(_set_table(docs, wanted, rule).dropDuplicates(["set_id"]), "shingles")
     pairs = to_pivot.join(members, "group_id").where("a != set_id").select(
         "a", F.col("set_id").alias("b"))
-    links = staged(_verified(pairs, sets, shingles, rule), "links")
+    links = staged(_verified(pairs, sets, docs, rule), "links")
 
     tied = connected_components(links)
     placed = staged(members.join(tied.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -245,7 +243,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
                           F.col("component").alias("d"))
     pairs = (across.unionByName(mixed).distinct().join(left, "g").join(right, "h")
              .where("c != d").select("a", "b"))
-    links = links.unionByName(staged(_verified(pairs, sets, shingles, rule), "links"))
+    links = links.unionByName(staged(_verified(pairs, sets, docs, rule), "links"))
 
     tied = connected_components(links).withColumnRenamed("node", "set_id")
     classes = (sets.select("set_key", "n", "set_id").join(tied, "set_id", "left")
