@@ -37,6 +37,8 @@ COUNTER_BITS = 20
 _SLICES = 64
 # Bits of a set's parity vector: a 1 where an odd number of its shingles fall.
 PARITY_WORDS = 8
+# Document ids that may be sent to every executor, eight bytes each.
+BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -147,8 +149,10 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, rule: Similarity) -> DataFram
                         {"set_id": doc_ids[first:i + 1], "shingles": sets}, schema=schema)
                     first, sets, size = i + 1, [], 0
 
-    return (docs.select("doc_id", "text")
-            .join(ids.withColumnRenamed("set_id", "doc_id"), "doc_id", "left_semi")
+    ids = ids.withColumnRenamed("set_id", "doc_id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)  # else the texts are shuffled to them
+    return (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
             .mapInArrow(shingle, "set_id long, shingles array<long>"))
 
 
@@ -194,8 +198,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     groups = staged(groups, "groups")
     entries = groups.select("group_id", "n", F.posexplode("prefix").alias("pos", "token"))
     pivots = (entries.groupBy("token")
-              .agg(F.min(F.struct("group_id", "n", "pos")).alias("pivot"),
-                   F.count(F.lit(1)).alias("entries")).where("entries > 1"))
+              .agg(F.min("group_id").alias("pivot"), F.count(F.lit(1)).alias("entries"))
+              .where("entries > 1"))
     shared = staged(entries.join(pivots.drop("entries"), "token"), "prefix-entries")
 
     def close(n, pos, m, other) -> Column:
@@ -209,10 +213,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     members = staged(members, "group-members")
     large = groups.where("members > 1").select("group_id")
 
-    p = F.col("pivot")
-    to_pivot = (shared.where((F.col("group_id") != p["group_id"])
-                             & close(F.col("n"), F.col("pos"), p["n"], p["pos"]))
-                .select(p["group_id"].alias("a"), "group_id")
+    to_pivot = (shared.where("group_id != pivot").select(F.col("pivot").alias("a"), "group_id")
                 .unionByName(large.select(F.col("group_id").alias("a"), "group_id")).distinct())
     pairs = to_pivot.join(members, "group_id").where("a != set_id").select(
         "a", F.col("set_id").alias("b"))
