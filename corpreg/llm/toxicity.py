@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int] | None =
     sample = staged(labelled_sample(docs, labels, "toxic", held_out), "labelled")
     lexicon = learn_lexicon(sample)
     rows = sample.select("doc_id", _features(lexicon).alias("values"), "label") \
-        .orderBy("doc_id").collect()
+        .orderBy("label", "doc_id").collect()
     share = float(np.mean([row["label"] for row in rows])) if rows else 0.0
     parts = [[(Vectors.dense(row["values"]), float(row["label"])) for i, row in enumerate(rows)
               if (i % 4 == 3) == late] for late in (False, True)]
