@@ -37,8 +37,8 @@ COUNTER_BITS = 20
 _SLICES = 64
 # Bits of a set's parity vector: a 1 where an odd number of its shingles fall.
 PARITY_WORDS = 8
-# Document ids that may be sent to every executor, eight bytes each.
-BROADCAST_IDS = 1_000_000
+# Rows of two ids and two sizes that may be sent to every executor, 32 bytes each.
+BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -134,26 +134,9 @@ def set_signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
               "parity array<long>")
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, rule: Similarity) -> DataFrame:
-    """The whole shingle sets of the documents in ``ids`` (a column ``set_id``)."""
-    schema = pa.schema([("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-
-    def shingle(batches):
-        for batch in batches:
-            doc_ids, sets, first, size = batch["doc_id"].to_pylist(), [], 0, 0
-            for i, shingles in _sets(batch, rule):
-                sets.append(shingles.view(np.int64))
-                size += len(shingles)
-                if size > 500_000 or i == len(doc_ids) - 1:
-                    yield pa.RecordBatch.from_pydict(
-                        {"set_id": doc_ids[first:i + 1], "shingles": sets}, schema=schema)
-                    first, sets, size = i + 1, [], 0
-
-    ids = ids.withColumnRenamed("set_id", "doc_id")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)  # else the texts are shuffled to them
-    return (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-            .mapInArrow(shingle, "set_id long, shingles array<long>"))
+def _sent_if_small(df: DataFrame) -> DataFrame:
+    """``df`` for a broadcast join if it is small; otherwise Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -161,7 +144,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Similari
 
     Parity vectors differ in at most as many bits as the sets differ in
     shingles, which settles most pairs without their sets. Only documents of
-    the other pairs are shingled again.
+    the other pairs are read and shingled again.
     """
     size = {k: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"n_{k}"),
                            F.col("parity").alias(f"parity_{k}")) for k in "ab"}
@@ -171,12 +154,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Similari
     near = staged(pairs.join(size["a"], "a").join(size["b"], "b")
                   .where(rule.sizes_fit(n, m) & (differing <= n + m - 2 * rule.overlap(n, m)))
                   .select("a", "b", "n_a", "n_b"), "near-pairs")
-    ids = staged(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "near-sets")
-    shingles = staged(_shingle_sets(docs, ids, rule), "shingles")
-    whole = {k: shingles.toDF(k, f"shingles_{k}") for k in "ab"}
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(whole["a"], "a").join(whole["b"], "b")
-            .where(shared * 100 >= (n + m - shared) * rule.percent).select("a", "b"))
+    # Pairs go to their texts where these lie, and only those texts are sent to each other:
+    # a text is smaller than its hashes.
+    texts = docs.select("doc_id", "text")
+    first = texts.toDF("a", "text_a").join(
+        _sent_if_small(near.select("a").distinct()), "a", "left_semi")
+    second = texts.toDF("b", "text_b").join(_sent_if_small(near.select("a", "b")), "b")
+
+    def compare(batches):
+        for batch in batches:
+            similar = []
+            for a, b in zip(batch["text_a"], batch["text_b"]):
+                x, y = (shingle_set(words, rule.words) for words in word_hashes(
+                    [text.as_py().encode("utf-8", "surrogatepass") for text in (a, b)]))
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(100 * shared >= rule.percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return second.join(first, "a").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
