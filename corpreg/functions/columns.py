@@ -59,7 +59,8 @@ def coded(code, label) -> Column:
     return F.when(c.isNotNull(), F.struct(c.alias("codigo"), _c(label).alias("descricao")))
 
 
-_DECIMAL_COMMA = r"^[0-9]+(,[0-9]{1,2})?$"
+# ``\z`` is the very end: ``$`` would also match before a final line break.
+_DECIMAL_COMMA = r"^[0-9]+(,[0-9]{1,2})?\z"
 
 
 def parse_decimal_comma(column, precision: int = 19, scale: int = 2, mark: str = ",") -> Column:
@@ -70,7 +71,7 @@ def parse_decimal_comma(column, precision: int = 19, scale: int = 2, mark: str =
     type, gives null.
     """
     c = _c(column)
-    pattern = _DECIMAL_COMMA if mark == "," else r"^[0-9]+(" + "\\" + mark + r"[0-9]{1,2})?$"
+    pattern = _DECIMAL_COMMA if mark == "," else r"^[0-9]+(" + "\\" + mark + r"[0-9]{1,2})?\z"
     text = F.replace(c, F.lit(mark), F.lit("."))
     return F.when(c.rlike(pattern), text.try_cast(f"decimal({precision},{scale})"))
 

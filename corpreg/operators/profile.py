@@ -58,6 +58,8 @@ def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:
 def column_stats(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Exact per-column statistics: null fraction, distinct non-null values, mean width.
 
+    An empty table has null fractions and widths.
+
     Counts and widths come from one aggregate pass. Distinct counts come from
     the unpivoted ``(column, value)`` pairs, deduplicated map-side before the
     shuffle, then counted per column: no per-column ``count(distinct)``
@@ -71,7 +73,7 @@ def column_stats(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
     totals = df.agg(*aggs)
     per_col = totals.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"),
-                 (1 - F.col(f"_nn{i}") / F.col("_rows")).alias("null_fraction"),
+                 (1 - F.try_divide(f"_nn{i}", "_rows")).alias("null_fraction"),
                  F.col(f"_w{i}").alias("avg_width"))
         for i, c in enumerate(columns)])))
     distinct = (_unpivot(df, columns).where(F.col("value").isNotNull())
@@ -84,15 +86,16 @@ def column_stats(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
 
 
 def column_stats_approx(df: DataFrame, columns: Iterable[str] | None = None,
-                        rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null values per column, from HyperLogLog++ sketches.
+                        log_size: int = 11) -> DataFrame:
+    """Estimated distinct non-null values per column, from HyperLogLog sketches.
 
     One aggregate pass; each task keeps one small sketch per column and only
-    sketches cross the shuffle. ``rsd`` is the relative standard deviation.
+    sketches cross the shuffle. A sketch of ``2 ** log_size`` registers has a relative standard
+    error of about ``0.8 / sqrt(2 ** log_size)``: 1.8% by default.
     """
     columns = list(columns if columns is not None else df.columns)
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}")
-                   for i, c in enumerate(columns)])
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), F.lit(log_size)))
+                   .alias(f"_d{i}") for i, c in enumerate(columns)])
     return est.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("double").alias("approx_distinct"))
         for i, c in enumerate(columns)])))

@@ -120,7 +120,7 @@ COLUMN_STATS_SQL = " UNION ALL ".join(
 
 
 def column_stats_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct count of every establishment column (HyperLogLog, 2% rsd)."""
+    """Estimated distinct count of every establishment column (HyperLogLog, 1.8% standard error)."""
     return profile.column_stats_approx(read_table(spark, root, "estabelecimentos"))
 
 

@@ -30,15 +30,17 @@ def staged_parse(manifest: DataFrame, specs: Iterable[TableSpec] = REGISTRY,
                  stage_dir: str | None = None) -> DataFrame:
     """Route and parse every archive of ``manifest`` once; return the staged output.
 
-    Routed archives are spread over tasks by path before parsing, so one task
-    opens few archives and a large archive does not wait behind others.
+    Archives named by location are spread over tasks by path, so one task opens few of
+    them. Archives stored in the manifest are parsed where they are read: their bytes
+    never cross a shuffle.
     """
     spark = manifest.sparkSession
     specs = list(specs)
     stage_dir = stage_dir or new_run_dir(spark, "parsed")
     routed = arc.route_archives(manifest, specs)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    parsed = arc.parse_archives(routed.repartition(n, "path"), specs)
+    if "content" not in routed.columns:
+        routed = routed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    parsed = arc.parse_archives(routed, specs)
     arc.stage(parsed, stage_dir)
     return arc.read_stage(spark, stage_dir)
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs stage output, and size-checked broadcasts."""
+"""Session-level helpers: where jobs stage output, and what they pick as parameters."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side joined by broadcast must be proven smaller than this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs stage into.
 
@@ -25,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_corpreg_checkpoints"
     sc.setCheckpointDir(root)
@@ -36,18 +34,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the limit."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is checked to be under ``max_rows``.
-
-    Beyond the limit the frame is returned unchanged and the planner picks a
-    shuffle join (or AQE converts it at run time from real sizes).
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under :func:`work_root` and read it back, so it is computed once."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def most_frequent(df: DataFrame, column: str):

@@ -8,6 +8,7 @@ through one task. Formats are checked before any work starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpreg.specs import REGISTRY_DIALECT, Dialect, spark_encoding
 
@@ -35,11 +36,29 @@ def csv_options(dialect: Dialect = REGISTRY_DIALECT, header: bool = False) -> di
             "mode": "FAILFAST"}
 
 
+def encodable(df: DataFrame, dialect: Dialect) -> DataFrame:
+    """``df`` with a check that every text can be written in the dialect's encoding.
+
+    Encoders replace a character they lack by ``?``; here it is an error instead.
+    """
+    name = spark_encoding(dialect.encoding)
+    if name.upper().startswith("UTF"):
+        return df
+    checked = {}
+    for field in df.schema.fields:
+        if field.dataType.simpleString() == "string":
+            c = F.col(f"`{field.name}`")
+            foreign = c.rlike(r"[^\x{00}-\x{FF}]")
+            checked[field.name] = F.when(foreign, F.raise_error(F.concat(
+                F.lit(f"{field.name} can't be written as {name}: "), c))).otherwise(c)
+    return df.withColumns(checked)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 dialect: Dialect = REGISTRY_DIALECT) -> None:
     """Write a table in ``fmt``, replacing anything at ``path``."""
     check_format(fmt)
-    writer = df.write.mode("overwrite")
+    writer = (encodable(df, dialect) if fmt == "csv" else df).write.mode("overwrite")
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
@@ -56,7 +75,8 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str, dialect: Dialect = REGISTRY_DIALECT,
               header: bool = True) -> None:
     """Write CSV in the dump's dialect, one file per task, with a header line in each."""
-    df.write.mode("overwrite").options(**csv_options(dialect, header=header)).csv(path)
+    (encodable(df, dialect).write.mode("overwrite")
+     .options(**csv_options(dialect, header=header)).csv(path))
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
@@ -74,8 +94,6 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str],
     tight min/max statistics, so a root filter skips most row groups, and a
     state filter reads only that state's folder.
     """
-    from pyspark.sql import functions as F
-
     (df.repartition(*[F.col(c) for c in partition_by + sort_by[:1]])
      .sortWithinPartitions(*partition_by, *sort_by)
      .write.mode("overwrite").partitionBy(*partition_by).parquet(path))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from corpreg.specs import REGISTRY, REGISTRY_DIALECT, Dialect, TableSpec
 
 # Outcome reasons of a failed archive.
-UNREADABLE = "unreadable"  # not a ZIP, empty, or its directory is damaged
+UNREADABLE = "unreadable"  # not a ZIP, empty, damaged, or encrypted
 MEMBERS = "members"  # zero or several members
 LONG_ROW = "long_row"  # a record with more fields than the table has columns
 
@@ -145,6 +145,9 @@ def parse_archive(data, n_cols: int, dialect: Dialect = REGISTRY_DIALECT
     if len(members) != 1:
         yield None, None, "failed", MEMBERS, None
         return
+    if members[0].flag_bits & 1:  # encrypted
+        yield None, None, "failed", UNREADABLE, None
+        return
     n = 0
     try:
         with zf.open(members[0]) as raw:

@@ -25,6 +25,9 @@ def reader_options(dialect: Dialect = REGISTRY_DIALECT, header: bool = False) ->
             "nullValue": "", "emptyValue": ""}
 
 
+_SURPLUS = "_surplus"
+
+
 def _all_text(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
@@ -40,12 +43,16 @@ def scan_delimited(spark: SparkSession, path: str, columns, dialect: Dialect = R
                    header: bool = False) -> DataFrame:
     """Rows of the delimited files at ``path``, by position, as the given text columns.
 
-    Short records are padded with nulls; an empty field, quoted or not, is
+    A value beyond the last column is an error. Short records are padded with nulls; an empty field, quoted or not, is
     null; every other value is kept exactly. With ``header`` the first line
     of each file is skipped whatever it holds. A missing path gives no rows.
     """
     schema = _all_text(columns)
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    raw = spark.read.schema(schema).options(**reader_options(dialect, header)).csv(path)
+    # One more column than declared: it stays null unless a record is too long.
+    raw = (spark.read.schema(schema.add(_SURPLUS, "string"))
+           .options(**reader_options(dialect, header)).csv(path))
+    long = F.raise_error(F.lit(f"a record has more than {len(columns)} fields"))
+    raw = raw.where(F.when(F.col(_SURPLUS).isNotNull(), long.cast("boolean")).otherwise(True))
     return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])

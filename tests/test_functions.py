@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from corpreg.functions.columns import decode_enum, format_id, full_id, parse_decimal_comma
 from corpreg.functions.text import fold, similarity
-from corpreg.operators import links, search, serving, validate
+from corpreg.operators import links, profile, search, serving, validate
+from corpreg.sinks import files
+from corpreg.sources import delimited
 from corpreg.specs import ESTABELECIMENTOS, STATUS_LABELS
 
 
@@ -21,7 +23,9 @@ def test_similarity_examples(spark):
     assert nulls.select(similarity("a", "b")).first()[0] is None
 
 
-def test_similar_pairs_index_and_join_agree_with_brute_force(spark):
+@pytest.mark.parametrize("block", [4096, 3])
+def test_similar_pairs_agree_with_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(search, "BLOCK_TEXTS", block)
     names = ["ACADEMIA SMART FIT", "SMART FIT ACADEMIA LTDA", "PADARIA CENTRAL", "PADARIA",
              "CENTRAL PADARIA E CONFEITARIA", "JOÃO DA SILVA", "JOAO DA SILVA ME", "LTDA",
              "ltda", "A", "12 345", "SILVA & SILVA LTDA", "DA SILVA"]
@@ -30,13 +34,18 @@ def test_similar_pairs_index_and_join_agree_with_brute_force(spark):
     brute = {(r["a"], r["b"]) for r in
              q.select(F.col("text").alias("a")).join(t.select(F.col("text").alias("b")))
              .where(similarity("a", "b") >= 0.3).collect()}
-    indexed = search.similar_pairs(q, t, 0.3)
-    joined = search.similar_pairs_joined(q, t, 0.3)
-    assert {(r["query"], r["name"]) for r in indexed.collect()} == brute
-    assert {(r["query"], r["name"]) for r in joined.collect()} == brute
-    # Forced past the index limit, the shuffle join gives the same pairs.
-    assert {(r["query"], r["name"]) for r in
-            search.similar_pairs(q, t, 0.3, max_index_grams=0).collect()} == brute
+    found = search.similar_pairs(q, t, 0.3)
+    assert {(r["query"], r["name"]) for r in found.collect()} == brute
+
+
+def test_top_k_keeps_names_tied_at_the_last_place(spark):
+    names = ["ALFA BETA", "BETA ALFA", "alfa beta", "ALFA-BETA", "ALFA"]
+    targets = spark.createDataFrame([(str(9 - i), n) for i, n in enumerate(names)],
+                                    "id string, name string")
+    queries = spark.createDataFrame([("alfa beta",)], "query string")
+    best = search.fuzzy_top_k_batch(queries, targets, "query", "name", ["id"], k=2).collect()
+    assert [(r["rank"], r["id"]) for r in sorted(best, key=lambda r: r["rank"])] == [
+        (1, "6"), (2, "7")]
 
 
 def test_fold_removes_case_and_accents(spark):
@@ -55,11 +64,12 @@ def test_ids_and_mask(spark):
 
 
 def test_decimal_comma(spark):
-    values = ["17949,05", "000000001000,50", "0,00", "abc", "1.234,56", " 1,00", "", None, "7"]
+    values = ["17949,05", "000000001000,50", "0,00", "abc", "1.234,56", " 1,00", "", None, "7",
+              "1000,50\n"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_decimal_comma("v")).collect()]
     assert [None if g is None else str(g) for g in got] == [
-        "17949.05", "1000.50", "0.00", None, None, None, None, None, "7.00"]
+        "17949.05", "1000.50", "0.00", None, None, None, None, None, "7.00", None]
 
 
 def test_enum_unknown_and_null(spark):
@@ -122,8 +132,47 @@ def test_links_outside_comments_and_scripts(spark):
     assert links.latest_period(pages).first()["period"] == "2025-07"
     remote = {r["name"]: r["remote_size"] for r in links.remote_archives(pages).collect()}
     assert remote == {"Empresas0.zip": 1234, "Socios0.zip": None}
-    local = spark.createDataFrame([("Empresas0.zip", 1234), ("Socios0.zip", 10)],
-                                  "name string, local_size long")
-    plan = {r["name"]: r["action"] for r in links.plan_refresh(
-        links.remote_archives(pages), local).collect()}
-    assert plan == {"Empresas0.zip": "skip", "Socios0.zip": "refetch"}
+
+
+@pytest.mark.parametrize("html,hrefs", [
+    ('<a data-href="x" href="a.zip">', ["a.zip"]), ('<a data-href="x">', []),
+    ('<a title="1 > 0" href="a.zip">', ["a.zip"]), ("<a title='<!--' href = b.zip >", ["b.zip"]),
+    ('<script>var x = "<!--";</script><a href="a"><!-- <a href="b"> --><a href="">', ["a", ""]),
+    ("<!-- <script> --><A CLASS=c HREF='a b'>x</A><abbr href='no'>", ["a b"]), ("", []),
+])
+def test_links_in_unusual_html(spark, html, hrefs):
+    pages = spark.createDataFrame([("u/", html)], "url string, html string")
+    assert [r["href"] for r in links.extract_links(pages).orderBy("position").collect()] == hrefs
+
+
+def test_refresh_actions(spark):
+    rows = [(True, 5, 5, "skip"), (True, 5, 6, "refetch"), (True, 0, 0, "refetch"),
+            (True, None, 5, "refetch"), (False, 5, None, "fetch")]
+    df = spark.createDataFrame(rows, "known boolean, remote long, local long, want string")
+    action = links.refresh_action(F.col("known"), F.col("remote"), F.col("local"))
+    assert df.where(action != F.col("want")).count() == 0
+
+
+def test_stats_of_an_empty_table_and_estimates(spark):
+    df = spark.range(30_000).select(F.col("id").cast("string").alias("a"),
+                                    (F.col("id") % 7).cast("string").alias("b"))
+    near = {r["column"]: r["approx_distinct"] for r in profile.column_stats_approx(df).collect()}
+    assert near["a"] == pytest.approx(30_000, rel=0.1) and near["b"] == pytest.approx(7, rel=0.1)
+    empty = profile.column_stats(df.limit(0)).collect()
+    assert {(r["column"], r["null_fraction"], r["n_distinct"]) for r in empty} == {
+        ("a", None, 0), ("b", None, 0)}
+
+
+def test_text_that_csv_cannot_hold_is_an_error(spark, tmp_dir):
+    files.write_csv(spark.createDataFrame([("é;\"x\"",)], "a string"), f"{tmp_dir}/fine")
+    back = delimited.scan_delimited(spark, f"{tmp_dir}/fine", ["a"], header=True).collect()
+    assert back[0]["a"] == 'é;"x"'
+    with pytest.raises(Exception, match="can't be written"):
+        files.write_csv(spark.createDataFrame([("€ 5",)], "a string"), f"{tmp_dir}/euro")
+
+
+def test_surplus_fields_are_an_error(spark, tmp_dir):
+    spark.createDataFrame([('"1";"2";"3"',)], "value string").write.text(f"{tmp_dir}/long")
+    assert delimited.scan_delimited(spark, f"{tmp_dir}/long", ["a", "b", "c"]).count() == 1
+    with pytest.raises(Exception, match="more than 2 fields"):
+        delimited.scan_delimited(spark, f"{tmp_dir}/long", ["a", "b"]).collect()
