@@ -15,7 +15,7 @@ from corpreg.catalog import read_table
 from corpreg.functions.columns import full_id
 from corpreg.operators import documents as docs_ops
 from corpreg.session import most_frequent, new_run_dir
-from corpreg.sinks.collection import replace_collection
+from corpreg.sinks.collection import publish_index, replace_collection
 from corpreg.sinks.files import write_jsonl
 
 DOCUMENT_TABLES = ("empresas", "estabelecimentos", "socios", "simples", "natureza",
@@ -196,9 +196,7 @@ def publish_documents(spark: SparkSession, root: str, target: str | None = None)
         raise ValueError(f"refused: {result.n_documents} documents but {result.n_ids} ids")
     stored = spark.read.parquet(result.version)
     write_jsonl(stored, f"{target}/documents.jsonl")
-    index = docs_ops.search_keys(stored, SEARCHED_PATHS)
-    (index.repartition("field", "value").sortWithinPartitions("field", "value")
-     .write.mode("overwrite").partitionBy("field").parquet(f"{target}/search_index"))
+    publish_index(docs_ops.search_keys(stored, SEARCHED_PATHS), f"{target}/search_index")
     return stored.agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.coalesce(F.sum(F.size("estabelecimentos")), F.lit(0)).cast("bigint")

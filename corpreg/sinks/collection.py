@@ -82,3 +82,14 @@ def replace_collection(docs: DataFrame, root: str, id_col: str = "_id") -> Repla
     (spark.createDataFrame([(f"{stamp}\t{version}",)], "value string").coalesce(1)
      .write.mode("append").text(_commits(root)))
     return ReplaceResult(n_docs, n_ids, True, version)
+
+
+def publish_index(entries: DataFrame, path: str) -> None:
+    """Write search entries (``field``, ``value``, ``_id``), replacing the index at ``path``.
+
+    Rows are dealt by ranges of all three columns, so a value that half of all documents
+    share is spread over tasks like any other.
+    """
+    order = ["field", "value", "_id"]
+    (entries.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy("field").parquet(path))
