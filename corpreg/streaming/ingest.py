@@ -57,27 +57,33 @@ def _relative(path, landing: str):
     return path.substr(F.instr(path, tail) + len(tail), F.lit(1 << 30))
 
 
-def with_empty_files(batch: DataFrame, batch_id: int, checkpoint: str, landing: str
-                     ) -> DataFrame:
-    """The batch plus a row for each of its zero-byte files, with empty content.
+def with_empty_files(batch: DataFrame, batch_id: int, out_root: str, landing: str) -> DataFrame:
+    """The batch plus a row for each zero-byte archive that no other batch has recorded.
 
-    File scans skip zero-byte files, so they never appear as rows; the file
-    source's log in the checkpoint still names every file of the batch. An
-    empty archive then gets its ledger row (``unreadable``) like any other.
+    File scans skip zero-byte files, so they never appear as rows. The landing folder's
+    listing has them, and each then gets its ledger row (``unreadable``) like any other.
     """
     spark = batch.sparkSession
-    entry = "path string, timestamp long, batchId long"
-    log = (spark.read.text(f"{checkpoint.rstrip('/')}/sources/0")
-           .where(F.col("value").startswith("{"))
-           .select(F.from_json("value", entry).alias("e")).select("e.*")
-           .where(F.col("batchId") == batch_id))
-    files = log.select(_relative(F.col("path"), landing).alias("path"),
-                       F.timestamp_millis("timestamp").alias("modified"))
-    missing = (files.join(batch.select("path"), "path", "left_anti")
-               .where(F.col("path").endswith(".zip"))
-               .select("path", "modified", F.lit(0).cast("bigint").alias("length"),
-                       F.lit(b"").cast("binary").alias("content")))
-    return batch.select("path", "modified", "length", "content").unionByName(missing)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, empty = store.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        if file.getLen() == 0 and file.getPath().getName().endswith(".zip"):
+            empty.append((file.getPath().toString(), file.getModificationTime()))
+    if not empty:
+        return batch
+    found = (spark.createDataFrame(empty, "path string, modified long")
+             .select(_relative(F.col("path"), landing).alias("path"),
+                     F.timestamp_millis("modified").alias("modified"),
+                     F.lit(0).cast("bigint").alias("length"),
+                     F.lit(b"").cast("binary").alias("content")))
+    ledger = f"{out_root.rstrip('/')}/_ledger"
+    if store.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)):
+        known = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+                 .where(F.col("batch") != batch_id).select("path"))
+        found = found.join(known, "path", "left_anti")
+    return batch.select("path", "modified", "length", "content").unionByName(found)
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_root: str,
@@ -106,13 +112,13 @@ def start_ingest(stream: DataFrame, out_root: str, checkpoint: str,
     """Start the ingest query; ``available_now`` processes what has landed, then stops.
 
     With ``landing`` (the folder given to :func:`archive_stream`), zero-byte
-    archives are ledgered too, from the stream's file log.
+    archives are ledgered too, each once.
     """
     specs = list(specs)
 
     def run(df: DataFrame, b: int) -> None:
         if landing is not None:
-            df = with_empty_files(df, b, checkpoint, landing)
+            df = with_empty_files(df, b, out_root, landing)
         process_batch(df, b, out_root, specs)
 
     writer = (stream.writeStream

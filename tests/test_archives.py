@@ -152,3 +152,10 @@ def test_parse_from_folder_locations(spark, tmp_dir):
     assert ledger == {"2025-07/Empresas0.zip": ("ok", 3), "2025-07/extra/Empresas6.zip": ("ok", 3),
                       "2025-07/Socios0.zip": ("failed", None)}
     assert arc.good_rows(parsed, EMPRESAS).count() == 6
+
+
+def test_encrypted_member_is_unreadable():
+    data = bytearray(_zip([("e.csv", b'"1"\n')]))
+    data[data.index(b"PK\x01\x02") + 8] |= 1  # the directory's flag for encryption
+    assert list(arc.parse_archive(bytes(data), 7)) == [
+        (None, None, "failed", arc.UNREADABLE, None)]
