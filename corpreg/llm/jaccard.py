@@ -107,10 +107,11 @@ def shingle_frequencies(docs: DataFrame, rule: Similarity) -> np.ndarray:
 
 
 def set_signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per document: set size, digest of the set, its prefix in rarity order, and parity."""
+    """Per document: set size, digests of set and prefix, prefix in rarity order, and parity."""
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, rule))
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
-                        ("set_key", pa.binary()), ("prefix", pa.list_(pa.int64())),
+                        ("set_key", pa.binary()), ("prefix_key", pa.binary()),
+                        ("prefix", pa.list_(pa.int64())),
                         ("parity", pa.list_(pa.int64()))])
 
     def sign(batches):
@@ -125,13 +126,15 @@ def set_signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
                 out["doc_id"].append(ids[i])
                 out["n_shingles"].append(n)
                 out["set_key"].append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                out["prefix"].append(shingles[rarest[:rule.prefix(n)]].view(np.int64) if n else [])
+                prefix = shingles[rarest[:rule.prefix(n) if n else 0]]
+                out["prefix_key"].append(xxhash.xxh3_128_digest(b"%d " % n + prefix.tobytes()))
+                out["prefix"].append(prefix.view(np.int64))
                 out["parity"].append(np.packbits(odd).view(np.int64))
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, prefix array<long>, "
-              "parity array<long>")
+        sign, "doc_id long, n_shingles long, set_key binary, prefix_key binary, "
+              "prefix array<long>, parity array<long>")
 
 
 def _sent_if_small(df: DataFrame) -> DataFrame:
@@ -183,14 +186,13 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     come back as often as they are in ``docs``; an empty table gives no rows.
     """
     signed = staged(set_signatures(docs, rule), "signatures")
-    distinct = (signed.where("n_shingles > 0")
-                .groupBy(F.col("n_shingles").alias("n"), "set_key")
-                .agg(F.min("doc_id").alias("set_id"), F.first("prefix").alias("prefix"),
-                     F.first("parity").alias("parity")))
-    sets = staged(distinct.withColumn("prefix_key", F.xxhash64("n", "prefix")), "sets")
-    groups = (sets.groupBy("n", "prefix_key", "prefix")
-              .agg(F.min("set_id").alias("group_id"), F.count(F.lit(1)).alias("members")))
-    groups = staged(groups, "groups")
+    shown = signed.where("n_shingles > 0").withColumnRenamed("n_shingles", "n")
+    sets = staged(shown.groupBy("n", "set_key")
+                  .agg(F.min("doc_id").alias("set_id"), F.first("prefix_key").alias("prefix_key"),
+                       F.first("parity").alias("parity")), "sets")
+    # A prefix is only carried once for each group, never for each set.
+    groups = shown.groupBy("n", "prefix_key").agg(F.min("doc_id").alias("group_id"),
+                                                  F.first("prefix").alias("prefix"))
     entries = groups.select("group_id", "n", F.posexplode("prefix").alias("pos", "token"))
     pivots = (entries.groupBy("token")
               .agg(F.min("group_id").alias("pivot"), F.count(F.lit(1)).alias("entries"))
@@ -201,12 +203,12 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         rest = F.least(n - pos - 1, m - other - 1)
         return rule.sizes_fit(n, m) & (rest + 1 >= rule.overlap(n, m))
 
-    members = sets.join(groups.where("members > 1").select("prefix_key", "n", "group_id"),
-                        ["prefix_key", "n"])
-    members = members.select("set_id", "group_id").unionByName(
-        groups.where("members = 1").select(F.col("group_id").alias("set_id"), "group_id"))
-    members = staged(members, "group-members")
-    large = groups.where("members > 1").select("group_id")
+    sizes = sets.groupBy("prefix_key").agg(F.min("set_id").alias("group_id"),
+                                           F.count(F.lit(1)).alias("members"))
+    members = staged(sets.select("set_id", "prefix_key").join(sizes, "prefix_key")
+                     .select("set_id", "group_id", "members"), "group-members")
+    large = members.where("members > 1").select("group_id").distinct()
+    members = members.drop("members")
 
     to_pivot = (shared.where("group_id != pivot").select(F.col("pivot").alias("a"), "group_id")
                 .unionByName(large.select(F.col("group_id").alias("a"), "group_id")).distinct())
