@@ -88,13 +88,11 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str],
                     sort_by: list[str]) -> None:
     """Write Parquet partitioned by ``partition_by`` and sorted by ``sort_by`` within files.
 
-    Rows are first shuffled on the partition columns plus the leading sort
-    column, so a state holding 40% of all rows is still spread over many
-    tasks while each task writes few folders. Within files the sort gives
-    tight min/max statistics, so a root filter skips most row groups, and a
-    state filter reads only that state's folder.
+    Rows are first dealt by ranges of the partition and sort columns, so a state holding 40%
+    of all rows is spread over many tasks, and the files of a state hold separate ranges. A
+    root filter then opens few files, and a state filter reads only that state's folder.
     """
-    (df.repartition(*[F.col(c) for c in partition_by + sort_by[:1]])
+    (df.repartitionByRange(*partition_by, *sort_by)
      .sortWithinPartitions(*partition_by, *sort_by)
      .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
