@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from corpreg.session import new_run_dir
 
 # Text handed to numpy at a time; arrays of eight bytes a character follow from it.
 CHUNK_BYTES = 1 << 20
+_BLANK = re.compile(rb"\s")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +45,13 @@ def text_chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES
         size += len(text)
     if texts:
         yield start, texts
+
+
+def word_runs(text: bytes, limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The words between ASCII blanks, in lists that cover about ``limit`` bytes of text each."""
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + limit)
+        end = blank.start() if blank else len(text)
+        yield text[start:end].split()
+        start = end

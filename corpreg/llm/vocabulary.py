@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
+
+from corpreg.llm.staging import word_runs
 
 # Split pattern of the byte-level vocabulary.
 _PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
             r"""|\s+(?!\S)|\s+""")
+# Longer runs of blanks overflow the stack of the library that splits texts by that pattern.
+_LONG_BLANKS = re.compile(
+    "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}"
+    "(?![^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])")
 END_OF_TEXT = "<|endoftext|>"
 END_OF_TEXT_ID = 50256
 
@@ -25,21 +33,80 @@ class ByteEncoder:
     """Byte-level BPE ids of whole texts, as the ``tokenizers`` library gives them."""
 
     def __init__(self, folder: str):
+        self.folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.library = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks,
                                          special_tokens={})
 
+    @cached_property
+    def slow_library(self) -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+
+    def _ordinary(self, text: str) -> list[int]:
+        """Ids of a text without end-of-text strings, its long runs of blanks on their own.
+
+        A run leaves its last blank to the word behind it, as the split pattern does.
+        """
+        ids, start = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            ids += self.library.encode_ordinary(text[start:run.start()])
+            ids += self.slow_library.encode(run[0], add_special_tokens=False).ids
+            start = run.end()
+        return ids + self.library.encode_ordinary(text[start:])
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``; the end-of-text string in it is one id."""
         first, *rest = text.split(END_OF_TEXT)
-        ids = self.library.encode_ordinary(first)
+        ids = self._ordinary(first)
         for part in rest:
             ids.append(END_OF_TEXT_ID)
-            ids += self.library.encode_ordinary(part)
+            ids += self._ordinary(part)
         return np.array(ids, np.uint32)
 
 
 @lru_cache(maxsize=1)
 def byte_encoder(folder: str) -> ByteEncoder:
     return ByteEncoder(folder)
+
+
+class WordEncoder:
+    """Ids of the word-level BPE, which never join what blanks separate.
+
+    Each distinct run of characters between blanks is encoded once by the ``tokenizers``
+    library and then remembered, until these take ``REMEMBERED_BYTES``. Ids have 16 bits.
+    """
+
+    REMEMBERED_BYTES = 100 << 20
+
+    def __init__(self, folder: str):
+        self.library = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+        if self.library.get_vocab_size() > 1 << 16:
+            raise ValueError("the vocabulary has ids of more than 16 bits")
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def _learn(self, runs: list[bytes]) -> None:
+        if self.size > self.REMEMBERED_BYTES:
+            self.known.clear()
+            self.size = 0
+        new = list(set(runs).difference(self.known))
+        for start in range(0, len(new), 1000):
+            part = new[start:start + 1000]
+            for run, found in zip(part, self.library.encode_batch(
+                    [run.decode() for run in part], add_special_tokens=False)):
+                self.known[run] = np.array(found.ids, "<u2").tobytes()
+                self.size += 200 + 3 * len(run)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text, two little-endian bytes each."""
+        out = []
+        for runs in word_runs(text):
+            self._learn(runs)
+            out.append(b"".join(map(self.known.__getitem__, runs)))
+        return b"".join(out)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(folder: str) -> WordEncoder:
+    return WordEncoder(folder)
