@@ -9,44 +9,59 @@ is counted whole, so the many rare terms never reach the shuffle of whole terms.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpreg.llm.staging import staged, table, word_runs
+from corpreg.llm.staging import staged, table, text_chunks
 
 # A term counts from so many documents of its language on.
 LEAST_DOCUMENTS = 3
 # Bytes of the prefixes at each level.
-LEVELS = (4, 8, 16)
+LEVELS = (4, 8)
 # Kept prefixes are marked in a table of so many bits. A prefix that shares the bit of
 # a kept one stays until its terms are counted whole, so results don't depend on the size.
 LIVE_BITS = 1 << 25
 TOP_TERMS = 200
-# Distinct keys that a task gathers before it hands them on.
-KEYS_AT_ONCE = 500_000
+# Text that a task counts at a time; its sums are then added up by Spark.
+SLICE_BYTES = 16 << 20
 
 # Separators become blanks and capitals small letters; everything else stays.
 _TERM_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20
                     for b in range(256))
 
 
-def term_runs(text: str | None) -> Iterator[list[bytes]]:
-    """The terms of a text in order, in lists of bounded size."""
-    return word_runs((text or "").encode().translate(_TERM_BYTES))
+def coded_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each term's text, its place in the list of distinct terms, and that list."""
+    data = np.frombuffer((b" ".join(texts) + b" ").translate(_TERM_BYTES), np.uint8)
+    inside = data != 0x20
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    terms = pa.BinaryArray.from_buffers(
+        pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
+    coded = terms.dictionary_encode()
+    text_ends = np.cumsum([len(text) + 1 for text in texts])
+    return np.searchsorted(text_ends, starts, "right"), coded.indices.to_numpy(), coded.dictionary
 
 
-def _live(prefixes: list[bytes], lang: str, live: np.ndarray | None) -> np.ndarray:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    for batch in batches:
+        for first, texts in text_chunks(batch, "text", SLICE_BYTES):
+            yield batch.slice(first, len(texts)), texts
+
+
+def _live(prefixes: pa.Array, lang: str, live: np.ndarray | None) -> np.ndarray:
     if live is None:
         return np.ones(len(prefixes), bool)
     seed = xxhash.xxh64_intdigest(lang.encode(), 42)
-    places = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in prefixes), np.uint64,
-                         len(prefixes)) % np.uint64(LIVE_BITS)
+    places = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in prefixes.to_pylist()),
+                         np.uint64, len(prefixes)) % np.uint64(LIVE_BITS)
     return live[places // np.uint64(64)] >> (places % np.uint64(64)) & np.uint64(1) == 1
 
 
@@ -69,26 +84,24 @@ def count_prefixes(docs: DataFrame, size: int, before: int, live: np.ndarray | N
     """
     schema = pa.schema([("lang", pa.string()), ("prefix", pa.binary()), ("n", pa.int64())])
 
-    def rows(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, counts in found.items():
-            keys = list(counts)
-            keep = pa.array(_live([key[:before] for key in keys], lang, live))
-            batch = pa.record_batch([pa.array([lang] * len(keys)), pa.array(keys, pa.binary()),
-                                     pa.array(counts.values(), pa.int64())], schema=schema)
-            yield batch.filter(keep)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = defaultdict(Counter)
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                starts: set[bytes] = set()
-                for run in term_runs(text.as_py()):
-                    starts.update(term[:size] for term in set(run))
-                found[lang.as_py()].update(starts)
-                if sum(map(len, found.values())) > KEYS_AT_ONCE:
-                    yield from rows(found)
-                    found.clear()
-        yield from rows(found)
+        for batch, texts in _slices(batches):
+            text, term, terms = coded_terms(texts)
+            starts = pc.binary_slice(terms, 0, size).dictionary_encode()
+            prefixes = starts.dictionary
+            langs = batch["lang"].dictionary_encode()
+            # Each text counts once for a prefix, however many of its terms start so.
+            held, _ = np.unique(text * len(prefixes) + starts.indices.to_numpy()[term],
+                                return_counts=True)
+            text, prefix = np.divmod(held, max(len(prefixes), 1))
+            lang = langs.indices.to_numpy()[text]
+            for i, name in enumerate(langs.dictionary.to_pylist()):
+                n = np.bincount(prefix[lang == i], minlength=len(prefixes))
+                found = prefixes.take(pa.array(np.flatnonzero(n)))
+                yield pa.record_batch(
+                    [pa.array([name] * len(found), pa.string()), found, pa.array(n[n > 0])],
+                    schema=schema).filter(pa.array(_live(pc.binary_slice(found, 0, before), name,
+                                                         live)))
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, prefix binary, n long")
 
@@ -98,30 +111,34 @@ def count_terms(docs: DataFrame, before: int, live: np.ndarray) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
                         ("documents", pa.int64()), ("uses", pa.int64())])
 
-    def rows(found: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (documents, uses) in found.items():
-            terms = list(uses)
-            keep = pa.array(_live([term[:before] for term in terms], lang, live))
-            yield pa.record_batch(
-                [pa.array([lang] * len(terms)), pa.array([source] * len(terms)),
-                 pa.array(terms, pa.binary()).cast(pa.string()),
-                 pa.array([documents[term] for term in terms], pa.int64()),
-                 pa.array(uses.values(), pa.int64())], schema=schema).filter(keep)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict = defaultdict(lambda: (Counter(), Counter()))
-        for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                documents, uses = found[lang.as_py(), source.as_py()]
-                seen: set[bytes] = set()
-                for run in term_runs(text.as_py()):
-                    uses.update(run)
-                    seen.update(run)
-                documents.update(seen)
-                if sum(len(uses) for _, uses in found.values()) > KEYS_AT_ONCE:
-                    yield from rows(found)
-                    found.clear()
-        yield from rows(found)
+        for batch, texts in _slices(batches):
+            text, term, terms = coded_terms(texts)
+            size = max(len(terms), 1)
+            named = pa.StructArray.from_arrays([batch["lang"], batch["source"]],
+                                               ["lang", "source"]).to_pylist()
+            groups = [(g["lang"], g["source"]) for g in named]
+            numbers = {group: i for i, group in enumerate(dict.fromkeys(groups))}
+            group = np.array([numbers[g] for g in groups])
+            held, _ = np.unique(text * size + term, return_counts=True)
+            # A group's sums for a term, by documents and by uses; both have the same order.
+            place, documents = np.unique(group[held // size] * size + held % size,
+                                         return_counts=True)
+            _, uses = np.unique(group[text] * size + term, return_counts=True)
+            group, term = np.divmod(place, size)
+            keep = np.zeros(len(term), bool)
+            for lang in {lang for lang, _ in numbers}:
+                own = np.array([other == lang for other, _ in numbers])[group]
+                used = np.flatnonzero(np.bincount(term[own], minlength=size))
+                living = np.zeros(size, bool)
+                living[used] = _live(pc.binary_slice(terms.take(pa.array(used)), 0, before), lang,
+                                     live)
+                keep[own] = living[term[own]]
+            langs, sources = (pa.array(names, pa.string()) for names in zip(*numbers))
+            yield pa.record_batch(
+                [langs.take(pa.array(group)), sources.take(pa.array(group)),
+                 terms.take(pa.array(term)).cast(pa.string()), pa.array(documents), pa.array(uses)],
+                schema=schema).filter(pa.array(keep))
 
     return docs.select("lang", "source", "text").mapInArrow(
         count, "lang string, source string, term string, documents long, uses long")
