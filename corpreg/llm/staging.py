@@ -47,11 +47,11 @@ def text_chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES
         yield start, texts
 
 
-def word_runs(text: bytes, limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
-    """The words between ASCII blanks, in lists that cover about ``limit`` bytes of text each."""
+def blank_cuts(text: bytes, limit: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """The text in parts of about ``limit`` bytes, cut only before ASCII blanks."""
     start = 0
     while start < len(text):
         blank = _BLANK.search(text, start + limit)
         end = blank.start() if blank else len(text)
-        yield text[start:end].split()
+        yield text[start:end]
         start = end

@@ -30,8 +30,9 @@ from corpreg.session import new_run_dir
 
 END_ID = 2
 MAGIC = b"IDFRAMES"
-# The dictionary is trained on so many documents of so many bytes at most: it serves short ones.
-SAMPLE_ROWS, SAMPLE_TEXT_BYTES = 2_000, 8_192
+# The dictionary serves short documents. It is trained on those of at most so many bytes among
+# so many documents, chosen by the hashes of their ids.
+SAMPLE_ROWS, SAMPLE_TEXT_BYTES = 4_000, 8_192
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 # Ids handed over at a time when files are read.
@@ -132,9 +133,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizers: str | None = Non
     """
     tokenizers = tokenizer_folder(tokenizers)
     end = np.array([END_ID], "<u2").tobytes()
-    sample = (docs.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
-              .select("text", F.xxhash64("doc_id", "text").alias("deal"))
-              .orderBy("deal", "text").limit(SAMPLE_ROWS).toPandas())
+    deal = F.xxhash64("doc_id")
+    last = docs.select(deal.alias("deal")).orderBy("deal").limit(SAMPLE_ROWS).agg(
+        F.max("deal")).first()[0]
+    sample = docs.where((deal <= F.lit(last)) & F.octet_length("text").between(
+        1, SAMPLE_TEXT_BYTES)).select("text").limit(SAMPLE_ROWS).toPandas()
     encoder = word_encoder(tokenizers)
     dictionary = train_dictionary([encoder.encode(t.encode()) + end for t in sample["text"]])
     store, path = fs.FileSystem.from_uri(folder)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from corpreg.llm.staging import word_runs
+from corpreg.llm.staging import blank_cuts
 
 # Split pattern of the byte-level vocabulary.
 _PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -70,43 +71,75 @@ def byte_encoder(folder: str) -> ByteEncoder:
     return ByteEncoder(folder)
 
 
+# ASCII and the accented letters of Latin-1 are one code point each, however they are normalized.
+# Anything else, and the marks that special tokens begin with, is foreign to this.
+_FOREIGN = re.compile("[^\t-\r -~À-ÖØ-öø-ÿ]|<\\|")
+# Split pattern of the word-level vocabulary for lower-cased text of these.
+_PLAIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-z0-9ß-öø-ÿ]+")
+
+
 class WordEncoder:
     """Ids of the word-level BPE, which never join what blanks separate.
 
-    Each distinct run of characters between blanks is encoded once by the ``tokenizers``
-    library and then remembered, until these take ``REMEMBERED_BYTES``. Ids have 16 bits.
+    The model of the ``tokenizers`` library encodes each distinct piece of plain text once, and
+    the whole library each distinct run of other characters between blanks. Both are then
+    remembered, until they take ``REMEMBERED_BYTES``. Ids have 16 bits.
     """
 
-    REMEMBERED_BYTES = 100 << 20
+    REMEMBERED_BYTES = 256 << 20
 
     def __init__(self, folder: str):
         self.library = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
         if self.library.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary has ids of more than 16 bits")
-        self.known: dict[bytes, bytes] = {}
-        self.size = 0
+        self.model, self.spelling = self.library.model, pre_tokenizers.ByteLevel(
+            add_prefix_space=False, use_regex=False)
+        self.runs, self.pieces = _Remembered(self._encode_run), _Remembered(self._encode_piece)
 
-    def _learn(self, runs: list[bytes]) -> None:
-        if self.size > self.REMEMBERED_BYTES:
-            self.known.clear()
-            self.size = 0
-        new = list(set(runs).difference(self.known))
-        for start in range(0, len(new), 1000):
-            part = new[start:start + 1000]
-            for run, found in zip(part, self.library.encode_batch(
-                    [run.decode() for run in part], add_special_tokens=False)):
-                self.known[run] = np.array(found.ids, "<u2").tobytes()
-                self.size += 200 + 3 * len(run)
+    def _encode_piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            (piece, _), = self.spelling.pre_tokenize_str(piece)
+        return _packed([token.id for token in self.model.tokenize(piece)])
+
+    def _encode_run(self, run: bytes) -> bytes:
+        return _packed(self.library.encode(run.decode(), add_special_tokens=False).ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, two little-endian bytes each."""
+        if self.runs.size + self.pieces.size > self.REMEMBERED_BYTES:
+            self.runs.forget()
+            self.pieces.forget()
         out = []
-        for runs in word_runs(text):
-            self._learn(runs)
-            out.append(b"".join(map(self.known.__getitem__, runs)))
+        for part in blank_cuts(text):
+            plain = part.decode()
+            if _FOREIGN.search(plain):
+                out += map(self.runs.__getitem__, part.split())
+            else:
+                out += map(self.pieces.__getitem__, _PLAIN_PIECES.findall(plain.lower()))
         return b"".join(out)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}H", *ids)
+
+
+class _Remembered(dict):
+    """Results of a function by its argument, and about how many bytes they take."""
+
+    def __init__(self, function):
+        super().__init__()
+        self.function, self.size = function, 0
+
+    def __missing__(self, key):
+        value = self[key] = self.function(key)
+        self.size += 170 + len(key) + len(value)
+        return value
+
+    def forget(self) -> None:
+        self.clear()
+        self.size = 0
+
+
 @lru_cache(maxsize=1)
 def word_encoder(folder: str) -> WordEncoder:
     return WordEncoder(folder)
