@@ -15,8 +15,9 @@ from corpreg.catalog import read_table
 from corpreg.functions.columns import full_id
 from corpreg.operators import documents as docs_ops
 from corpreg.session import most_frequent, new_run_dir
+from corpreg.sinks import files
 from corpreg.sinks.collection import publish_index, replace_collection
-from corpreg.sinks.files import write_jsonl
+from corpreg.sources import jsonl
 
 DOCUMENT_TABLES = ("empresas", "estabelecimentos", "socios", "simples", "natureza",
                    "municipios", "cnaes")
@@ -36,6 +37,24 @@ def build_documents(spark: SparkSession, root: str) -> DataFrame:
                                     t["simples"], t["natureza"], t["municipios"], t["cnaes"])
 
 
+def write_jsonl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the company documents as JSON Lines, replacing earlier files; return their lines.
+
+    Each document is one line of UTF-8 text, which any document store can import.
+    """
+    out = out or new_run_dir(spark, "documents.jsonl")
+    files.write_jsonl(build_documents(spark, root), out)
+    return spark.read.text(out).select(F.get_json_object("value", "$._id").alias("_id"),
+                                       F.col("value").alias("line"))
+
+
+def scan_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    """The company documents, written as JSON Lines and read back with their declared schema."""
+    out = new_run_dir(spark, "documents.jsonl")
+    files.write_jsonl(build_documents(spark, root), out)
+    return jsonl.scan_jsonl(spark, out, docs_ops.DOCUMENT_SCHEMA).documents
+
+
 # Document roots: the distinct company roots; the queries below restrict to them.
 _DOC_ROOTS = "(SELECT DISTINCT cnpj_basico FROM empresas)"
 
@@ -195,7 +214,7 @@ def publish_documents(spark: SparkSession, root: str, target: str | None = None)
     if not result.replaced:
         raise ValueError(f"refused: {result.n_documents} documents but {result.n_ids} ids")
     stored = spark.read.parquet(result.version)
-    write_jsonl(stored, f"{target}/documents.jsonl")
+    files.write_jsonl(stored, f"{target}/documents.jsonl")
     publish_index(docs_ops.search_keys(stored, SEARCHED_PATHS), f"{target}/search_index")
     return stored.agg(
         F.count(F.lit(1)).alias("n_documents"),

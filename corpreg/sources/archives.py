@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -112,7 +114,34 @@ def route_archives(manifest: DataFrame, specs: Iterable[TableSpec] = REGISTRY) -
 # ------------------------------------------------------------------ parsing
 
 
-def _open_file(location: str):
+# What damaged, encrypted or unsupported archives raise, by part and compression.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, csv.Error, EOFError,
+           NotImplementedError, OSError, RuntimeError, ValueError)
+
+
+class StoredFile:
+    """A file whose failed reads are remembered.
+
+    The ZIP reader and its decompressors raise the same kinds of errors for damaged data
+    as storage does for a failed read. ``error`` tells them apart: a storage error must
+    fail the task, so that Spark tries it again, and not count as a bad archive.
+    """
+
+    def __init__(self, file):
+        self.file, self.error = file, None
+
+    def read(self, *size):
+        try:
+            return self.file.read(*size)
+        except OSError as error:
+            self.error = error
+            raise
+
+    def __getattr__(self, name):
+        return getattr(self.file, name)
+
+
+def _open_file(location: str) -> StoredFile:
     """Open a file for random access through Arrow's filesystem layer.
 
     Works for local, HDFS and object-store URIs; the ZIP reader seeks to the
@@ -122,25 +151,30 @@ def _open_file(location: str):
     from pyarrow import fs
 
     filesystem, path = fs.FileSystem.from_uri(location)
-    return filesystem.open_input_file(path)
+    return StoredFile(filesystem.open_input_file(path))
 
 
 def parse_archive(data, n_cols: int, dialect: Dialect = REGISTRY_DIALECT
                   ) -> Iterator[tuple[int | None, list[str | None] | None, str | None, str | None, int | None]]:
     """Parse one archive; yields ``(record, fields, status, reason, n_rows)``.
 
-    ``data`` is the archive's bytes or a seekable binary file.
+    ``data`` is the archive's bytes or a :class:`StoredFile`.
 
     Record rows come first, in file order, numbered from 1 among non-blank
     records; short records are padded with nulls and empty fields are null.
     The last item is the archive's status row: ``ok`` with its record count,
     or ``failed`` with a reason. Only data errors fail an archive.
     """
+    def unreadable():
+        if isinstance(data, StoredFile) and data.error:
+            raise data.error
+        return None, None, "failed", UNREADABLE, None
+
     try:
         zf = zipfile.ZipFile(io.BytesIO(data) if isinstance(data, (bytes, bytearray)) else data)
         members = zf.infolist()
-    except (zipfile.BadZipFile, EOFError, ValueError, OSError):
-        yield None, None, "failed", UNREADABLE, None
+    except _DAMAGE:
+        yield unreadable()
         return
     if len(members) != 1:
         yield None, None, "failed", MEMBERS, None
@@ -165,8 +199,8 @@ def parse_archive(data, n_cols: int, dialect: Dialect = REGISTRY_DIALECT
                 if len(fields) < n_cols:
                     fields += [None] * (n_cols - len(fields))
                 yield n, fields, None, None, None
-    except (zipfile.BadZipFile, zlib.error, EOFError, csv.Error, NotImplementedError):
-        yield None, None, "failed", UNREADABLE, None
+    except _DAMAGE:
+        yield unreadable()
         return
     yield None, None, "ok", None, n
 

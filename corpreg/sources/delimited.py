@@ -25,7 +25,8 @@ def reader_options(dialect: Dialect = REGISTRY_DIALECT, header: bool = False) ->
             "nullValue": "", "emptyValue": ""}
 
 
-_SURPLUS = "_surplus"
+# Holds the text of a record that has more or fewer fields than columns.
+_UNEVEN = "_uneven"
 
 
 def _all_text(columns) -> T.StructType:
@@ -43,16 +44,22 @@ def scan_delimited(spark: SparkSession, path: str, columns, dialect: Dialect = R
                    header: bool = False) -> DataFrame:
     """Rows of the delimited files at ``path``, by position, as the given text columns.
 
-    A value beyond the last column is an error. Short records are padded with nulls; an empty field, quoted or not, is
-    null; every other value is kept exactly. With ``header`` the first line
-    of each file is skipped whatever it holds. A missing path gives no rows.
+    A record with more fields than columns is an error, even if those are empty. Short records
+    are padded with nulls; an empty field, quoted or not, is null; every other value is kept
+    exactly. With ``header`` the first line of each file is skipped whatever it holds. A
+    missing path gives no rows.
     """
     schema = _all_text(columns)
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    # One more column than declared: it stays null unless a record is too long.
-    raw = (spark.read.schema(schema.add(_SURPLUS, "string"))
-           .options(**reader_options(dialect, header)).csv(path))
+    raw = (spark.read.schema(schema.add(_UNEVEN, "string"))
+           .options(**reader_options(dialect, header), columnPruning="false",
+                    columnNameOfCorruptRecord=_UNEVEN).csv(path))
+    # Spark doesn't read this column alone, so nothing of another is put in front of it.
+    text = F.concat(F.substring(F.coalesce(columns[0], F.lit("")), 1, 0), _UNEVEN)
+    # Separators outside quotes; a doubled quote ends one quoted part and starts the next.
+    plain = F.regexp_replace(text, f"{dialect.quote}[^{dialect.quote}]*{dialect.quote}", "")
+    fields = F.length(plain) - F.length(F.replace(plain, F.lit(dialect.sep), F.lit(""))) + 1
     long = F.raise_error(F.lit(f"a record has more than {len(columns)} fields"))
-    raw = raw.where(F.when(F.col(_SURPLUS).isNotNull(), long.cast("boolean")).otherwise(True))
+    raw = raw.where(F.when(fields > len(columns), long.cast("boolean")).otherwise(True))
     return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])

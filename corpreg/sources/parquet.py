@@ -1,4 +1,4 @@
-"""Columnar sources: consolidated Parquet tables and JSON Lines documents."""
+"""Consolidated Parquet tables."""
 
 from __future__ import annotations
 
@@ -23,8 +23,3 @@ def scan_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         raise TypeError(f"{path}: not the declared all-text schema of {spec.name}; "
                         f"wrong types {wrong}, missing {missing}")
     return spark.read.schema(spec.schema).parquet(path)
-
-
-def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one JSON document per line with an explicit schema (nothing inferred)."""
-    return spark.read.schema(schema).json(path, mode="FAILFAST")

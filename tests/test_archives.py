@@ -159,3 +159,62 @@ def test_encrypted_member_is_unreadable():
     data[data.index(b"PK\x01\x02") + 8] |= 1  # the directory's flag for encryption
     assert list(arc.parse_archive(bytes(data), 7)) == [
         (None, None, "failed", arc.UNREADABLE, None)]
+
+
+def _compressed(method, data=GOOD_EMPRESAS * 50):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", method) as zf:
+        zf.writestr("m.csv", data)
+    return buf.getvalue()
+
+
+def _damaged(method):
+    """An archive with an intact directory whose member's data is overwritten in the middle."""
+    data = bytearray(_compressed(method))
+    middle = data.index(b"m.csv") + 60
+    data[middle:middle + 40] = b"\x55" * 40
+    return bytes(data)
+
+
+def _unsupported_version():
+    """An archive whose member needs version 9.9 of the format to be read."""
+    data = bytearray(_compressed(zipfile.ZIP_STORED))
+    entry = data.index(b"PK\x01\x02")
+    data[entry + 6] = 99
+    return bytes(data)
+
+
+def test_every_kind_of_damage_is_isolated(spark):
+    bad = {"bzip2": _damaged(zipfile.ZIP_BZIP2), "lzma": _damaged(zipfile.ZIP_LZMA),
+           "deflate": _damaged(zipfile.ZIP_DEFLATED), "version": _unsupported_version(),
+           "short": _compressed(zipfile.ZIP_DEFLATED)[:40]}
+    files = [(f"2025-07/Empresas{i}.{name}.zip", data) for i, (name, data) in enumerate(bad.items())]
+    files.append(("2025-07/Empresas9.zip", _compressed(zipfile.ZIP_LZMA)))
+    ledger = arc.statuses(arc.parse_archives(arc.route_archives(_manifest(spark, files)))).collect()
+    assert {r.path.split("/")[1]: r.reason for r in ledger} == {
+        path.split("/")[1]: None if path.endswith("9.zip") else "unreadable" for path, _ in files}
+
+
+class FailingStorage(io.BytesIO):
+    """A file whose storage fails once so much of it was read."""
+
+    def __init__(self, data, after):
+        super().__init__(data)
+        self.left = after
+
+    def read(self, *size):
+        self.left -= 1
+        if self.left < 0:
+            raise OSError("storage went away")
+        return super().read(*size)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_a_storage_error_is_no_bad_archive(method):
+    whole = _compressed(method)
+    for after in range(5):
+        with pytest.raises(OSError, match="storage went away"):
+            list(arc.parse_archive(arc.StoredFile(FailingStorage(whole, after)), 7))
+    assert list(arc.parse_archive(arc.StoredFile(io.BytesIO(whole)), 7))[-1][2:] == ("ok", None, 150)
+    assert list(arc.parse_archive(arc.StoredFile(io.BytesIO(b"no zip")), 7)) == [
+        (None, None, "failed", "unreadable", None)]
