@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpreg.functions.columns import decode_enum, format_id, full_id, parse_decimal_comma
 from corpreg.functions.text import fold, similarity
-from corpreg.operators import links, profile, search, serving, validate
+from corpreg.operators import links, name_index, profile, search, serving, validate
 from corpreg.sinks import files
 from corpreg.sources import delimited
 from corpreg.specs import ESTABELECIMENTOS, STATUS_LABELS
@@ -25,7 +25,8 @@ def test_similarity_examples(spark):
 
 @pytest.mark.parametrize("block", [4096, 3])
 def test_similar_pairs_agree_with_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(search, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(name_index, "BLOCK_NAMES", block)
+    monkeypatch.setattr(name_index, "BLOCK_QUERIES", block)
     names = ["ACADEMIA SMART FIT", "SMART FIT ACADEMIA LTDA", "PADARIA CENTRAL", "PADARIA",
              "CENTRAL PADARIA E CONFEITARIA", "JOÃO DA SILVA", "JOAO DA SILVA ME", "LTDA",
              "ltda", "A", "12 345", "SILVA & SILVA LTDA", "DA SILVA"]
@@ -139,6 +140,10 @@ def test_links_outside_comments_and_scripts(spark):
     ('<a title="1 > 0" href="a.zip">', ["a.zip"]), ("<a title='<!--' href = b.zip >", ["b.zip"]),
     ('<script>var x = "<!--";</script><a href="a"><!-- <a href="b"> --><a href="">', ["a", ""]),
     ("<!-- <script> --><A CLASS=c HREF='a b'>x</A><abbr href='no'>", ["a b"]), ("", []),
+    ('<a title="<!--" href="a.zip">x</a><!-- c --><a href="b">', ["a.zip", "b"]),
+    ('<a href="a">x</a><!-- unclosed <a href="b">', ["a"]),
+    ('<a href="a">x</a><script>unclosed <a href="b">', ["a"]),
+    ('<a title="<script>" href="a">x</a> 1 < 2 <a href="b">', ["a", "b"]),
 ])
 def test_links_in_unusual_html(spark, html, hrefs):
     pages = spark.createDataFrame([("u/", html)], "url string, html string")
@@ -171,6 +176,21 @@ def test_text_that_csv_cannot_hold_is_an_error(spark, tmp_dir):
         files.write_csv(spark.createDataFrame([("€ 5",)], "a string"), f"{tmp_dir}/euro")
 
 
+@pytest.mark.parametrize("record", ['"1";"2";"";"4"', '1;2;', '"1;\n""x""";2;;', '"1";"2";""'])
+def test_empty_surplus_fields_are_an_error_too(spark, tmp_dir, record):
+    with open(f"{tmp_dir}/long.csv", "w", encoding="latin-1") as file:
+        file.write(f'"a";"b"\n"short"\n{record}\n')
+    with pytest.raises(Exception, match="more than 2 fields"):
+        delimited.scan_delimited(spark, tmp_dir, ["a", "b"]).collect()
+
+
+def test_short_records_are_no_error(spark, tmp_dir):
+    with open(f"{tmp_dir}/short.csv", "w", encoding="latin-1") as file:
+        file.write('"a;b;c;""d"""\n\n"e";\n')
+    rows = delimited.scan_delimited(spark, tmp_dir, ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [('a;b;c;"d"', None), ("e", None)]
+
+
 def test_surplus_fields_are_an_error(spark, tmp_dir):
     spark.createDataFrame([('"1";"2";"3"',)], "value string").write.text(f"{tmp_dir}/long")
     assert delimited.scan_delimited(spark, f"{tmp_dir}/long", ["a", "b", "c"]).count() == 1
