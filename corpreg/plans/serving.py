@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpreg.catalog import read_table
 from corpreg.operators import serving, validate
-from corpreg.session import new_run_dir
+from corpreg.session import new_run_dir, staged
 from corpreg.sinks.relational import FolderTarget
 from corpreg.specs import REGISTRY, SOCIOS, TableSpec
 
-# Layout of the serving tables in a folder target: establishments by state,
-# sorted by root, with Bloom filters for the status, activity and
-# municipality filters; companies sorted by root with a Bloom filter on name.
+# Layout of the serving tables in a folder target: a table's files can be told apart by any of
+# the columns that it is searched by.
 SERVING_LAYOUTS = {
-    "estabelecimentos": {"partition_by": ["uf"], "sort_by": ["cnpj_basico", "cnpj_ordem"],
-                         "bloom": ["situacao_cadastral", "cnae_principal", "municipio"]},
-    "empresas": {"sort_by": ["cnpj_basico"], "bloom": ["razao_social"]},
-    "socios": {"sort_by": ["cnpj_basico"]},
-    "simples": {"sort_by": ["cnpj_basico"]},
+    "estabelecimentos": {"curve_by": ["uf", "situacao_cadastral", "cnae_principal", "municipio",
+                                      "cnpj_basico"], "sort_by": ["cnpj_basico", "cnpj_ordem"]},
+    "empresas": {"curve_by": ["cnpj_basico", "razao_social"], "sort_by": ["cnpj_basico"]},
+    "socios": {"curve_by": ["cnpj_basico", "nome"], "sort_by": ["cnpj_basico"]},
+    "simples": {"curve_by": ["cnpj_basico"], "sort_by": ["cnpj_basico"]},
 }
 
 
@@ -85,6 +86,79 @@ def load_relational(spark: SparkSession, root: str, target=None) -> DataFrame:
                                        "width_violations bigint, loaded boolean")
 
 
+def judged_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Raw rows of a table, once each, with ``copies`` and the ``reasons`` to reject them.
+
+    A row is rejected for a key with a null part (``null_key``), for a key that another row
+    shares (``repeated_key``), and for a value over its width (``width``). A table
+    with a generated key keeps all copies and has only widths to check.
+    """
+    widths = [F.char_length(F.rtrim(F.col(c))) > w for c, w in spec.width_of().items()]
+    wide = F.coalesce(F.greatest(*widths, F.lit(False), F.lit(False)), F.lit(False))
+    null_key = shared = F.lit(False)
+    if spec.key:
+        df = df.groupBy(*spec.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
+        null_key = F.greatest(*[F.col(c).isNull() for c in spec.key], F.lit(False))
+        repeated = (df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_rows"))
+                    .where("_rows > 1").withColumn("_shared", F.lit(True)).drop("_rows"))
+        df = df.join(repeated, list(spec.key), "left")
+        shared = F.col("_shared").isNotNull()
+    else:
+        df = df.withColumn("copies", F.lit(0).cast("long"))
+    reasons = F.array_compact(F.array(F.when(null_key, "null_key"), F.when(shared, "repeated_key"),
+                                      F.when(wide, "width")))
+    return df.select(*spec.columns, "copies", reasons.alias("reasons"))
+
+
+def load_valid_rows(spark: SparkSession, root: str, target: FolderTarget | None = None,
+                    rejects: str | None = None) -> DataFrame:
+    """Load all rows that break no constraint into ``target``, and set the others aside.
+
+    All ten tables change together. Rejected rows go to ``rejects``: ``table``, ``reasons`` and
+    the row as JSON. Returns, per table, its rows, dropped copies, rejected and loaded rows.
+    """
+    target = target or FolderTarget(new_run_dir(spark, "serving"), SERVING_LAYOUTS)
+    rejects = rejects or new_run_dir(spark, "rejected-rows")
+    good, bad, figures = {}, [], []
+    for spec in REGISTRY:
+        rows = staged(judged_rows(read_table(spark, root, spec.name), spec), spec.name)
+        refused = F.size("reasons") > 0
+        good[spec.served_as] = serving_frame(rows.where(~refused).select(*spec.columns), spec)
+        table = F.lit(spec.served_as).alias("table")
+        bad.append(rows.where(refused).select(table, "reasons", F.to_json(
+            F.struct(*spec.columns), {"ignoreNullFields": "false"}).alias("row")))
+        figures.append(rows.agg(
+            (F.count(F.lit(1)) + F.coalesce(F.sum("copies"), F.lit(0))).alias("n_rows"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("n_copies"),
+            F.count(F.when(refused, 1)).alias("n_rejected")).select(table, "*"))
+    reduce(DataFrame.unionByName, bad).write.mode("overwrite").parquet(rejects)
+    target.replace_all(spark, good)
+    loaded = [target.read(spark, name).agg(F.count(F.lit(1)).alias("n_loaded"))
+              .select(F.lit(name).alias("table"), "n_loaded") for name in good]
+    return reduce(DataFrame.unionByName, figures).join(
+        reduce(DataFrame.unionByName, loaded), "table")
+
+
+def _load_valid_rows_sql() -> str:
+    parts = []
+    for spec in REGISTRY:
+        bad = " OR ".join(f"length(rtrim({c}, ' ')) > {w}" for c, w in spec.width_of().items())
+        rows, key = f"(SELECT * FROM {spec.name})", "false"
+        if spec.key:
+            rows = f"(SELECT DISTINCT * FROM {spec.name})"
+            key = (" OR ".join(f"{c} IS NULL" for c in spec.key)
+                   + f" OR count(*) OVER (PARTITION BY {', '.join(spec.key)}) > 1")
+        parts.append(f"""
+SELECT '{spec.served_as}' AS "table", (SELECT count(*) FROM {spec.name}) AS n_rows,
+       (SELECT count(*) FROM {spec.name}) - count(*) AS n_copies,
+       count(*) FILTER (WHERE bad) AS n_rejected, count(*) FILTER (WHERE NOT bad) AS n_loaded
+FROM (SELECT coalesce({bad}, false) OR {key} AS bad FROM {rows})""")
+    return " UNION ALL ".join(parts)
+
+
+LOAD_VALID_ROWS_SQL = _load_valid_rows_sql()
+
+
 def _load_relational_sql() -> str:
     parts = []
     for spec in REGISTRY:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpreg.catalog import read_table, table_path
 from corpreg.session import new_run_dir
-from corpreg.sinks import files
+from corpreg.sinks import clustered, files
 from corpreg.sources.delimited import scan_delimited
 from corpreg.sources.parquet import scan_parquet as scan_parquet_spec
 from corpreg.specs import ESTABELECIMENTOS, SIMPLES, SOCIOS, TableSpec
@@ -41,20 +41,23 @@ def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
     return scan_parquet_spec(spark, table_path(root, "simples"), SIMPLES)
 
 
+# Establishments are filtered by these columns, by state above all.
+CLUSTER_BY = ("situacao_cadastral", "cnae_fiscal_principal", "municipio", "cnpj_basico")
+
+
 def write_clustered(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write establishments partitioned by state and sorted by root and branch; read back."""
+    """Lay out establishments by state and by the other filter columns; read them back.
+
+    Within a file, rows are sorted by root and branch.
+    """
     out = out or new_run_dir(spark, "estabelecimentos.clustered")
-    files.write_clustered(read_table(spark, root, "estabelecimentos"), out,
-                          partition_by=["uf"], sort_by=["cnpj_basico", "cnpj_ordem"])
+    clustered.write_clustered(read_table(spark, root, "estabelecimentos"), out,
+                              sort_by=["cnpj_basico", "cnpj_ordem"], curve_by=CLUSTER_BY,
+                              partition_by=["uf"])
     return read_clustered(spark, out)
 
 
-def read_clustered(spark: SparkSession, path: str, spec: TableSpec = ESTABELECIMENTOS
-                   ) -> DataFrame:
-    """Open a clustered table with its all-text schema, columns in table order.
-
-    The partition column takes its type from the declared schema, so state
-    codes are not inferred as anything but text.
-    """
-    return (spark.read.schema(spec.schema)
-            .option("basePath", path).parquet(path).select(*spec.columns))
+def read_clustered(spark: SparkSession, path: str, spec: TableSpec = ESTABELECIMENTOS,
+                   **equals: str) -> DataFrame:
+    """Open establishments laid out by :func:`write_clustered`, all or those with given values."""
+    return clustered.read_clustered(spark, path, spec.columns, ["uf"], **equals)

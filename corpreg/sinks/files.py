@@ -1,4 +1,4 @@
-"""File sinks: Parquet, CSV in the dump's dialect, JSON Lines and clustered layouts.
+"""File sinks: Parquet, CSV in the dump's dialect and JSON Lines.
 
 Every writer replaces the output at its path as a whole (Spark's overwrite
 mode), writes in parallel, one file set per task, and never funnels rows
@@ -84,19 +84,6 @@ def write_jsonl(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def write_clustered(df: DataFrame, path: str, partition_by: list[str],
-                    sort_by: list[str]) -> None:
-    """Write Parquet partitioned by ``partition_by`` and sorted by ``sort_by`` within files.
-
-    Rows are first dealt by ranges of the partition and sort columns, so a state holding 40%
-    of all rows is spread over many tasks, and the files of a state hold separate ranges. A
-    root filter then opens few files, and a state filter reads only that state's folder.
-    """
-    (df.repartitionByRange(*partition_by, *sort_by)
-     .sortWithinPartitions(*partition_by, *sort_by)
-     .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
-
-
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder this run wrote itself (for example a refused version)."""
     jvm = spark.sparkContext._jvm

@@ -23,6 +23,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpreg.sinks.clustered import read_clustered, write_clustered
+from corpreg.sinks.collection import current_version
+
 
 class FolderTarget:
     """Serving tables under ``root/v-<id>/<table>``, the current version named in ``_commits``."""
@@ -34,24 +37,31 @@ class FolderTarget:
     def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> str:
         version = f"{self.root}/v-{uuid.uuid4().hex}"
         for name, df in tables.items():
-            layout = self.layouts.get(name, {})
-            part = layout.get("partition_by", [])
-            sort = layout.get("sort_by", [])
-            bloom = layout.get("bloom", [])
-            if part or sort:
-                df = df.repartition(*[F.col(c) for c in (part + sort[:1])])
-                df = df.sortWithinPartitions(*(part + sort))
-            writer = df.write.mode("errorifexists")
-            for c in bloom:
-                writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-            if part:
-                writer = writer.partitionBy(*part)
-            writer.parquet(f"{version}/{name}")
+            if name in self.layouts:
+                write_clustered(df, f"{version}/{name}", **self.layouts[name])
+            else:
+                df.write.mode("errorifexists").parquet(f"{version}/{name}")
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (spark.createDataFrame([(f"{stamp}\t{version}",)], "value string").coalesce(1)
          .write.mode("append").text(f"{self.root}/_commits"))
         return version
 
+    def read(self, spark: SparkSession, table: str, **equals: str) -> DataFrame:
+        """A table of the current version; with ``equals``, its rows with these values.
+
+        Values of the columns that the table is laid out by choose the files to open.
+        """
+        version = current_version(spark, self.root)
+        if version is None:
+            raise FileNotFoundError(f"{self.root} was never loaded")
+        path = f"{version}/{table}"
+        rows = spark.read.parquet(path)
+        if table in self.layouts and equals:
+            return read_clustered(spark, path, rows.columns, **equals)
+        for column, value in equals.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
+
 
 @dataclass
 class JdbcTarget:
