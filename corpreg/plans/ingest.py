@@ -19,7 +19,8 @@ from corpreg.catalog import read_table
 from corpreg.sinks.files import check_format, write_table
 from corpreg.session import new_run_dir
 from corpreg.sources import archives as arc
-from corpreg.specs import ESTABELECIMENTOS, REGISTRY, SOCIOS, TableSpec
+from corpreg.specs import (ESTABELECIMENTOS, REGISTRY, REGISTRY_DIALECT, SOCIOS, Dialect,
+                           TableSpec)
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +28,7 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_parse(manifest: DataFrame, specs: Iterable[TableSpec] = REGISTRY,
-                 stage_dir: str | None = None) -> DataFrame:
+                 stage_dir: str | None = None, dialect: Dialect = REGISTRY_DIALECT) -> DataFrame:
     """Route and parse every archive of ``manifest`` once; return the staged output.
 
     Archives named by location are spread over tasks by path, so one task opens few of
@@ -40,7 +41,7 @@ def staged_parse(manifest: DataFrame, specs: Iterable[TableSpec] = REGISTRY,
     routed = arc.route_archives(manifest, specs)
     if "content" not in routed.columns:
         routed = routed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
-    parsed = arc.parse_archives(routed, specs)
+    parsed = arc.parse_archives(routed, specs, dialect)
     arc.stage(parsed, stage_dir)
     return arc.read_stage(spark, stage_dir)
 
