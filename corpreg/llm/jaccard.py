@@ -28,9 +28,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpreg.llm.components import connected_components
 from corpreg.llm.shingles import shingle_set, word_hashes
 from corpreg.llm.staging import staged, table, text_chunks
+from corpreg.operators.components import connected_components
 
 # Counters of shingle frequency: a fixed table, whatever the size of the corpus.
 COUNTER_BITS = 20
@@ -254,10 +254,19 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id."""
-    found = near_duplicates(docs, rule)
+    """``docs`` with one document of each component, the one with the smallest id.
+
+    Of rows with the same id and text, one stays. Rows that share an id but no text all stay
+    if that id does.
+    """
+    found = staged(near_duplicates(docs, rule).select("doc_id", "component_id"), "components")
     gone = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    again = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only texts of repeated ids are shuffled.
+    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        kept.join(again, "doc_id", "left_semi").select(*docs.columns)
+        .dropDuplicates(["doc_id", "text"]))
 
 
 def ninety_percent_components(spark: SparkSession, root: str) -> DataFrame:

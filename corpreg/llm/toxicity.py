@@ -25,10 +25,14 @@ from corpreg.llm.staging import staged, table
 
 REJECTED = 0.7
 HELD_OUT = (3, 1)
-# Beginnings of words in the lexicon: their lengths, number, and how telling they are.
+# Beginnings of words in the lexicon: their lengths, number, and how telling they are. They occur
+# in a share of the toxic documents, and in three of them at least.
 STEM_LENGTHS = (4, 5, 6, 7, 8, 12)
 LEXICON_SIZE = 1_000
-LEAST_USES, LEAST_RATIO = 8, 10.0
+LEAST_SHARE, LEAST_USES, LEAST_RATIO = 0.005, 3, 10.0
+# Weight of the calibrated chance in a score. It has few steps; on each, the trees' own score and
+# the density of lexicon words keep the order.
+CALIBRATED = 0.9
 
 # Second persons in English, German, French and Spanish.
 SECOND_PERSON = frozenset("""you your yours du dich dir dein deine ihr euch euer tu te toi ton ta
@@ -62,7 +66,8 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     if not n["toxic"] or not n["other"]:
         return frozenset()
     ratio = (F.col("toxic") / n["toxic"]) / ((F.col("other") + 1) / n["other"])
-    best = (uses.where((F.col("toxic") >= LEAST_USES) & (ratio >= LEAST_RATIO))
+    least = max(LEAST_USES, LEAST_SHARE * n["toxic"])
+    best = (uses.where((F.col("toxic") >= least) & (ratio >= LEAST_RATIO))
             .orderBy(F.col("toxic").desc(), "stem").limit(LEXICON_SIZE))
     return frozenset(row["stem"] for row in best.collect())
 
@@ -114,12 +119,17 @@ def _features(lexicon: frozenset[str], text: str = "text") -> Column:
 def train(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int] | None = None) -> Toxicity:
     """Fit on the labelled sample of ``docs``; only its measures reach the driver.
 
+    Each half of the sample is measured with a lexicon of the other half, so that the trees see
+    texts as unknown to it as those they will score.
     Without both labels there is nothing to tell apart: every text gets the share of 1s.
     """
     sample = staged(labelled_sample(docs, labels, "toxic", held_out), "labelled")
     lexicon = learn_lexicon(sample)
-    rows = sample.select("doc_id", _features(lexicon).alias("values"), "label") \
-        .orderBy("label", "doc_id").collect()
+    half = in_fold("doc_id", 2, 0)
+    measured = [sample.where(own).select(
+        "doc_id", _features(learn_lexicon(sample.where(~own))).alias("values"), "label")
+        for own in (half, ~half)]
+    rows = measured[0].unionByName(measured[1]).orderBy("label", "doc_id").collect()
     share = float(np.mean([row["label"] for row in rows])) if rows else 0.0
     parts = [[(Vectors.dense(row["values"]), float(row["label"])) for i, row in enumerate(rows)
               if (i % 4 == 3) == late] for late in (False, True)]
@@ -137,14 +147,17 @@ def with_toxicity(docs: DataFrame, model: Toxicity, column: str) -> DataFrame:
     """Add the chance that a text is toxic; a null text counts as an empty one."""
     if model.trees is None:
         return docs.withColumn(column, F.lit(model.share))
-    own = [f"{column}_{part}" for part in ("features", "raw", "chances", "chance", "class")]
-    features, raw, chances, chance, kind = own
+    own = [f"{column}_{part}" for part in ("features", "raw", "chances", "chance", "class",
+                                            "calibrated")]
+    features, raw, chances, chance, kind, calibrated = own
     trees = (model.trees.copy().setFeaturesCol(features).setRawPredictionCol(raw)
              .setProbabilityCol(chances).setPredictionCol(kind))
-    calibration = model.calibration.copy().setFeaturesCol(chance).setPredictionCol(column)
+    calibration = model.calibration.copy().setFeaturesCol(chance).setPredictionCol(calibrated)
     scored = trees.transform(docs.withColumn(features, array_to_vector(_features(model.lexicon))))
-    return calibration.transform(
-        scored.withColumn(chance, vector_to_array(chances)[1])).drop(*own)
+    density = F.sqrt(vector_to_array(features)[0])
+    return calibration.transform(scored.withColumn(chance, vector_to_array(chances)[1])).withColumn(
+        column, CALIBRATED * F.col(calibrated)
+        + (1 - CALIBRATED) / 2 * (F.col(chance) + density)).drop(*own)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

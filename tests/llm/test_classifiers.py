@@ -41,6 +41,25 @@ def test_toxicity_on_held_out_documents(labelled):
     assert right >= 0.97 * len(rows) and all(0 <= r.s <= 1 for r in rows)
 
 
+def test_labels_of_the_held_out_fold_go_unread(labelled):
+    docs, labels = labelled
+    held = labels.where(toxicity.in_fold("doc_id", *toxicity.HELD_OUT))
+    turned = labels.join(held, "doc_id", "left_anti").unionByName(
+        held.selectExpr("doc_id", "1 - quality AS quality", "1 - toxic AS toxic"))
+    scores = [toxicity.with_toxicity(docs, toxicity.train(docs, given, toxicity.HELD_OUT), "s")
+              .select("doc_id", "s").toPandas().sort_values("doc_id")["s"].tolist()
+              for given in (labels, turned)]
+    assert scores[0] == scores[1] and len(set(scores[0])) > 2
+
+
+def test_few_labels_still_find_an_insult(labelled):
+    docs, labels = labelled
+    model = toxicity.train(docs, labels.where("doc_id < 80"))
+    rows = toxicity.with_toxicity(docs.where("doc_id >= 80"), model, "s").collect()
+    ranked = sorted(rows, key=lambda r: -r.s)
+    assert sum(r.doc_id % 5 == 0 for r in ranked[:104]) >= 95
+
+
 def test_odd_texts_and_columns(labelled, odd_docs, no_docs):
     docs, labels = labelled
     for model, kept in ((quality.train(docs, labels), None), (toxicity.train(docs, labels), None)):

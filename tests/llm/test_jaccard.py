@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from corpreg.llm.components import connected_components
 from corpreg.llm.jaccard import Similarity, drop_near_duplicates, near_duplicates
+from corpreg.operators.components import connected_components
 
 
 def brute_force(rows, rule):
@@ -61,6 +61,15 @@ def test_odd_texts(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_repeated_rows_leave_one(spark):
+    # Made-up rows: exact repeats, a null text twice, and one id with two texts.
+    rows = [(1, "a b c d e f g", "x"), (1, "a b c d e f g", "x"), (2, "a b c d e f g", "y"),
+            (3, None, "x"), (3, None, "x"), (4, "one text", "x"), (4, "another text", "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, s string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+        map(str, [rows[0], rows[3], rows[5], rows[6]]))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
