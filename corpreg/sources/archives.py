@@ -76,20 +76,18 @@ def discover_archives(manifest: DataFrame) -> DataFrame:
 
 
 def list_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest of a real folder tree: relative path, modified, length; no content read.
+    """Manifest of a real folder tree: relative path, modified, length, location; no content read.
 
-    ``binaryFile`` lists recursively; only metadata columns are selected so
-    no file body is loaded. Zero-byte files are not listed by Spark.
+    Every file is listed, empty ones too.
     """
-    tail = root.split("://", 1)[-1].rstrip("/") + "/"
-    listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "true")
-               .load(root)
-               .select("path", "modificationTime", "length"))
-    start = F.instr(F.col("path"), tail) + len(tail)
-    rel = F.col("path").substr(start, F.lit(1 << 30))
-    return listing.select(rel.alias("path"), F.col("modificationTime").alias("modified"),
-                          "length", F.col("path").alias("location"))
+    from pyarrow import fs
+
+    root = root.rstrip("/")
+    store, folder = fs.FileSystem.from_uri(root if ":" in root else f"file://{root}")
+    files = store.get_file_info(fs.FileSelector(folder, recursive=True))
+    rows = [(f.path[len(folder):].lstrip("/"), f.mtime, f.size) for f in files if f.is_file]
+    return spark.createDataFrame(rows, "path string, modified timestamp, length long").withColumn(
+        "location", F.concat(F.lit(f"{root if ':' in root else f'file://{root}'}/"), "path"))
 
 
 def route_archives(manifest: DataFrame, specs: Iterable[TableSpec] = REGISTRY) -> DataFrame:

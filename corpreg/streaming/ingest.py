@@ -1,17 +1,14 @@
 """Incremental ingest: shard archives appended to their tables as they land.
 
-A Structured Streaming file source watches a landing folder of archives
-(``binaryFile``: path, modification time, length, content) and hands each
-micro-batch to :func:`process_batch`. The batch's archives are routed and
-parsed exactly as in the batch job; every output of batch ``b`` is written
-to a ``batch=<b>`` folder in overwrite mode. The stream's checkpoint records
-which files form batch ``b``, so a batch replayed after a stop rewrites the
-same folders with the same rows: each good archive's rows land once, and a
-restart resumes from the last committed batch without loss or repeats.
-
-Layout under ``out_root``: ``<table>/batch=<b>/`` for the rows of good
-archives, ``_ledger/batch=<b>/`` for one outcome row per (archive, table)
-routing, ``_staged/batch=<b>/`` for the parsed batch.
+The stream of a landing folder (:func:`corpreg.sources.zipped.stream_shards`) hands each
+micro-batch's parsed archives to :func:`process_batch`. Every output of batch ``b`` is written
+to a ``batch=<b>`` folder in overwrite mode. The stream remembers which files form batch ``b``,
+so a batch replayed after a stop rewrites the same folders with the same rows: each good
+archive's rows land once, and a restart resumes without loss or repeats.
+
+Layout under ``out_root``: ``<table>/batch=<b>/`` for the rows of good archives,
+``_ledger/batch=<b>/`` for one outcome row per (archive, table) routing,
+``_staged/batch=<b>/`` for the parsed batch.
 """
 
 from __future__ import annotations
@@ -21,80 +18,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from corpreg.sources import archives as arc
+from corpreg.sources.zipped import stream_shards
 from corpreg.specs import REGISTRY, TableSpec
 
 
-# The fixed schema of Spark's binaryFile source.
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), False),
-    T.StructField("modificationTime", T.TimestampType(), False),
-    T.StructField("length", T.LongType(), False),
-    T.StructField("content", T.BinaryType(), True),
-])
-
-
-def archive_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 8
-                   ) -> DataFrame:
-    """A stream of the ``.zip`` files landing under ``landing`` (any depth), oldest first.
-
-    ``path`` is made relative to the landing folder. Files of any age are
-    taken: shards are often older than the stream.
-    """
-    raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-           .option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.zip")
-           .option("maxFilesPerTrigger", str(max_files_per_trigger))
-           .option("maxFileAge", "36500d")
-           .load(landing))
-    return raw.select(_relative(F.col("path"), landing).alias("path"),
-                      F.col("modificationTime").alias("modified"), "length", "content")
-
-
-def _relative(path, landing: str):
-    tail = landing.split("://", 1)[-1].rstrip("/") + "/"
-    return path.substr(F.instr(path, tail) + len(tail), F.lit(1 << 30))
-
-
-def with_empty_files(batch: DataFrame, batch_id: int, out_root: str, landing: str) -> DataFrame:
-    """The batch plus a row for each zero-byte archive that no other batch has recorded.
-
-    File scans skip zero-byte files, so they never appear as rows. The landing folder's
-    listing has them, and each then gets its ledger row (``unreadable``) like any other.
-    """
-    spark = batch.sparkSession
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
-    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files, empty = store.listFiles(folder, True), []
-    while files.hasNext():
-        file = files.next()
-        if file.getLen() == 0 and file.getPath().getName().endswith(".zip"):
-            empty.append((file.getPath().toString(), file.getModificationTime()))
-    if not empty:
-        return batch
-    found = (spark.createDataFrame(empty, "path string, modified long")
-             .select(_relative(F.col("path"), landing).alias("path"),
-                     F.timestamp_millis("modified").alias("modified"),
-                     F.lit(0).cast("bigint").alias("length"),
-                     F.lit(b"").cast("binary").alias("content")))
-    ledger = f"{out_root.rstrip('/')}/_ledger"
-    if store.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)):
-        known = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-                 .where(F.col("batch") != batch_id).select("path"))
-        found = found.join(known, "path", "left_anti")
-    return batch.select("path", "modified", "length", "content").unionByName(found)
-
-
-def process_batch(batch: DataFrame, batch_id: int, out_root: str,
+def process_batch(parsed: DataFrame, batch_id: int, out_root: str,
                   specs: Iterable[TableSpec] = REGISTRY) -> None:
-    """Parse one micro-batch of archives and write its rows and ledger idempotently."""
-    spark = batch.sparkSession
-    specs = list(specs)
+    """Write the rows and the ledger of one micro-batch of parsed archives, idempotently."""
+    spark = parsed.sparkSession
     out_root = out_root.rstrip("/")
     stage_dir = f"{out_root}/_staged/batch={batch_id}"
-    routed = arc.route_archives(batch, specs)
-    arc.stage(arc.parse_archives(routed, specs), stage_dir)
+    arc.stage(parsed, stage_dir)
     parsed = arc.read_stage(spark, stage_dir)
     ledger = arc.statuses(parsed)
     ledger.write.mode("overwrite").parquet(f"{out_root}/_ledger/batch={batch_id}")
@@ -106,23 +43,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str,
             rows.write.mode("overwrite").parquet(f"{out_root}/{spec.name}/batch={batch_id}")
 
 
-def start_ingest(stream: DataFrame, out_root: str, checkpoint: str,
-                 specs: Iterable[TableSpec] = REGISTRY, available_now: bool = True,
-                 landing: str | None = None):
-    """Start the ingest query; ``available_now`` processes what has landed, then stops.
-
-    With ``landing`` (the folder given to :func:`archive_stream`), zero-byte
-    archives are ledgered too, each once.
-    """
+def start_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
+                 specs: Iterable[TableSpec] = REGISTRY, available_now: bool = True
+                 ) -> StreamingQuery:
+    """Start ingesting what lands in ``landing``; ``available_now`` stops once all is taken in."""
     specs = list(specs)
-
-    def run(df: DataFrame, b: int) -> None:
-        if landing is not None:
-            df = with_empty_files(df, b, out_root, landing)
-        process_batch(df, b, out_root, specs)
-
-    writer = (stream.writeStream
-              .foreachBatch(run)
+    writer = (stream_shards(spark, landing, f"{checkpoint.rstrip('/')}-files", specs).writeStream
+              .foreachBatch(lambda parsed, b: process_batch(parsed, b, out_root, specs))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -12,8 +12,10 @@ from corpreg.catalog import read_table
 from corpreg.plans import storage
 from corpreg.sinks import collection, files
 from corpreg.sources.delimited import scan_delimited
-from corpreg.specs import ESTABELECIMENTOS, SOCIOS
-from corpreg.streaming.ingest import archive_stream, ingest_tally, read_ingested, start_ingest
+from corpreg.sources.archives import good_rows, statuses
+from corpreg.sources.zipped import read_shards
+from corpreg.specs import EMPRESAS, ESTABELECIMENTOS, SOCIOS
+from corpreg.streaming.ingest import ingest_tally, read_ingested, start_ingest
 
 
 def _bag(df):
@@ -97,12 +99,23 @@ def test_stream_restart_appends_once(spark, tmp_dir):
         t = (dt.datetime(2025, 7, 1) + dt.timedelta(hours=i)).timestamp()
         os.utime(path, (t, t))
         if i in (1, 4):
-            q = start_ingest(archive_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
-                             landing=landing)
-            q.awaitTermination()
+            start_ingest(spark, landing, out, ckpt).awaitTermination()
     tally = {r["table"]: (r["n_archives"], r["n_good"], r["n_rows"])
              for r in ingest_tally(spark, out).collect()}
     assert tally == {"empresas": (2, 2, 3), "socios": (3, 1, 1)}
-    from corpreg.specs import EMPRESAS
-
     assert read_ingested(spark, out, EMPRESAS).count() == 3
+
+
+def test_a_folder_of_shards_is_a_table(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/2025-07/more")
+    # Made-up shards: a good one, an empty file, one of two tables, and names of no table.
+    for name, data in {"Empresas0.zip": _zip('"1";"A"\n"2";"B"\n'), "more/Socios0.zip": b"",
+                       "Outros0.zip": _zip('"1"'), "empresas1.zip": _zip('"1"'),
+                       "Empresas2.ZIP": b""}.items():
+        with open(f"{tmp_dir}/2025-07/{name}", "wb") as file:
+            file.write(data)
+    parsed = read_shards(spark, tmp_dir)
+    assert {tuple(r) for r in statuses(parsed).collect()} == {
+        ("2025-07/Empresas0.zip", "empresas", "ok", None, 2),
+        ("2025-07/more/Socios0.zip", "socios", "failed", "unreadable", None)}
+    assert {r.cnpj_basico for r in good_rows(parsed, EMPRESAS).collect()} == {"1", "2"}
