@@ -201,21 +201,29 @@ SELECT count(DISTINCT cnpj_basico) AS n_documents, count(DISTINCT cnpj_basico) A
 """
 
 
-def publish_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Whole document job: build, store as a collection, export JSON Lines, index paths.
+def publish(docs: DataFrame, target: str) -> DataFrame:
+    """Store documents as the current collection below ``target``; return the stored ones.
 
-    Documents are built once into a new collection version; the JSON Lines
-    export and the search index are written from that stored version. A
-    repeated ``_id`` refuses the load before anything is exported. The
-    figures come from the stored version.
+    Documents are built once into a new collection version; the JSON Lines export and the
+    search index are written from that stored version. A repeated ``_id`` refuses the load
+    before anything is exported.
     """
-    target = target or new_run_dir(spark, "publish")
-    result = replace_collection(build_documents(spark, root), f"{target}/collection")
+    spark = docs.sparkSession
+    result = replace_collection(docs, f"{target}/collection")
     if not result.replaced:
         raise ValueError(f"refused: {result.n_documents} documents but {result.n_ids} ids")
     stored = spark.read.parquet(result.version)
     files.write_jsonl(stored, f"{target}/documents.jsonl")
     publish_index(docs_ops.search_keys(stored, SEARCHED_PATHS), f"{target}/search_index")
+    return stored
+
+
+def publish_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Whole document job: build, store as a collection, export JSON Lines, index paths.
+
+    The figures come from the stored version.
+    """
+    stored = publish(build_documents(spark, root), target or new_run_dir(spark, "publish"))
     return stored.agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.coalesce(F.sum(F.size("estabelecimentos")), F.lit(0)).cast("bigint")
