@@ -76,11 +76,13 @@ class MergeEncoder:
     """Merge-type encoding: the best-scored adjacent pair is joined first, the leftmost on ties.
 
     New words of a run of texts are merged side by side, those of one length in
-    one matrix of symbols. ``order`` numbers the pieces from the best score down.
+    one matrix of symbols. ``order`` numbers the pieces from the best score down. With
+    ``library``, every new word's ids must equal those that it gives.
     """
 
-    def __init__(self, model: PieceModel):
-        self.model = model
+    def __init__(self, model: PieceModel,
+                 library: sentencepiece.SentencePieceProcessor | None = None):
+        self.model, self.library = model, library
         by_score = sorted(set(model.scores.values()), reverse=True)
         place = {score: i for i, score in enumerate(by_score)}
         self.order = {piece: place[score] for piece, score in model.scores.items()}
@@ -176,6 +178,13 @@ class MergeEncoder:
                 found = [i for s in found for i in ([s] if s >= 0 else [
                     self.model.bytes[b] for b in chr(-1 - s).encode()])]
             self.known[word] = found, ",".join(map(str, found))
+        if self.library:
+            # The library puts a marker before a text and takes blanks for markers.
+            texts = {word[1:].replace(MARKER, " "): word for word in words if word != MARKER}
+            for (text, word), ids in zip(texts.items(),
+                                         self.library.encode(list(texts), num_threads=1)):
+                if ids != self.known[word][0]:
+                    raise ValueError(f"the ids of {text[:50]!r} differ from the library's")
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], str]]:
         """Each text's ids, as a list and as decimals with commas."""
@@ -235,7 +244,8 @@ class UnigramCounter:
 @lru_cache(maxsize=1)
 def _merge_encoder(path: str):
     model = PieceModel(path)
-    return MergeEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
+    return MergeEncoder(model, library), library
 
 
 @lru_cache(maxsize=1)
@@ -247,9 +257,10 @@ def encode_documents(docs: DataFrame, folder: str | None = None, keep_ids: bool
                      check: bool = False) -> DataFrame:
     """Encode and decode each text: ``doc_id``, ``n_tokens``, two digests, ``ids``, ``decoded``.
 
-    Null and empty texts have no ids. ``ids`` and ``decoded`` are null unless
-    ``keep_ids``. With ``check``, every Arrow batch is also encoded by the
-    sentencepiece library, and a difference is an error. Other columns are ignored.
+    Null and empty texts have no ids; repeated rows are encoded each. ``ids`` and ``decoded`` are
+    null unless ``keep_ids``. In every Arrow batch, the sentencepiece library checks the words
+    that are new to the task, with ``check`` also the whole texts; a difference is an
+    error. A very long text is handled alone. Other columns are ignored.
     """
     path = os.path.join(tokenizer_folder(folder), MODEL)
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),

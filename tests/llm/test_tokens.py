@@ -30,6 +30,15 @@ def test_merge_ids_equal_the_library(model, texts):
     assert [ids for ids, _ in pieces.MergeEncoder(model).encode(texts)] == library.encode(texts)
 
 
+def test_a_word_that_differs_from_the_library_is_an_error(model, texts):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
+    encoder = pieces.MergeEncoder(model, library)
+    assert [ids for ids, _ in encoder.encode(texts)] == library.encode(texts)
+    encoder.merge_short = lambda words: [[5]] * len(words)
+    with pytest.raises(ValueError, match="differ from the library"):
+        encoder.encode(["unheardof"])
+
+
 def test_unigram_counts_equal_the_library(model, texts):
     proto = pieces.model_format.ModelProto.FromString(model.serialized)
     library = Tokenizer(models.Unigram([(p.piece, p.score) for p in proto.pieces], 0, True))
