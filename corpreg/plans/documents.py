@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corpreg.catalog import read_table
 from corpreg.functions.columns import full_id
 from corpreg.operators import documents as docs_ops
+from corpreg.operators.search import filter_by_code
 from corpreg.session import most_frequent, new_run_dir
 from corpreg.sinks import files
 from corpreg.sinks.collection import publish_index, replace_collection
@@ -59,12 +60,25 @@ def scan_jsonl(spark: SparkSession, root: str) -> DataFrame:
 _DOC_ROOTS = "(SELECT DISTINCT cnpj_basico FROM empresas)"
 
 
+def _companies_with(spark: SparkSession, root: str, *conditions: dict[str, str]) -> DataFrame:
+    """Companies that have, for each condition, an establishment with all its values.
+
+    What a filter on the documents finds, read from the tables: only the tested columns, and
+    no document is built.
+    """
+    found = read_table(spark, root, "empresas").select(F.col("cnpj_basico").alias("_id")).distinct()
+    establishments = read_table(spark, root, "estabelecimentos")
+    for equals in conditions:
+        rows = filter_by_code(establishments, **equals).select(F.col("cnpj_basico").alias("_id"))
+        found = found.join(rows, "_id", "left_semi")
+    return found
+
+
 def find_any(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
     """Companies with any establishment of main activity ``code`` (default: the most common)."""
     code = code if code is not None else most_frequent(
         read_table(spark, root, "estabelecimentos"), "cnae_fiscal_principal")
-    return docs_ops.find_any(build_documents(spark, root),
-                             "estabelecimentos.cnae_principal.codigo", code)
+    return _companies_with(spark, root, {"cnae_fiscal_principal": code})
 
 
 FIND_ANY_SQL = f"""
@@ -80,8 +94,7 @@ def companies_by_municipality(spark: SparkSession, root: str,
     """Companies with any establishment in a municipality (default: the most common)."""
     code = municipio if municipio is not None else most_frequent(
         read_table(spark, root, "estabelecimentos"), "municipio")
-    return docs_ops.find_any(build_documents(spark, root),
-                             "estabelecimentos.endereco.municipio.codigo", code)
+    return _companies_with(spark, root, {"municipio": code})
 
 
 COMPANIES_BY_MUNICIPALITY_SQL = f"""
@@ -95,9 +108,7 @@ WHERE e.cnpj_basico IN {_DOC_ROOTS} AND e.municipio = (
 def find_all(spark: SparkSession, root: str, uf: str = "SP", situacao: str = "02"
              ) -> DataFrame:
     """Companies with an establishment in ``uf`` and one (maybe another) in status ``situacao``."""
-    return docs_ops.find_all(build_documents(spark, root),
-                             {"estabelecimentos.endereco.uf": uf,
-                              "estabelecimentos.situacao_cadastral.codigo": situacao})
+    return _companies_with(spark, root, {"uf": uf}, {"situacao_cadastral": situacao})
 
 
 FIND_ALL_SQL = f"""
@@ -111,10 +122,7 @@ WHERE EXISTS (SELECT 1 FROM estabelecimentos e WHERE e.cnpj_basico = c.cnpj_basi
 def find_all_same_element(spark: SparkSession, root: str, uf: str = "SP",
                           situacao: str = "02") -> DataFrame:
     """Companies with one establishment that is both in ``uf`` and in status ``situacao``."""
-    return docs_ops.find_all(build_documents(spark, root),
-                             {"estabelecimentos.endereco.uf": uf,
-                              "estabelecimentos.situacao_cadastral.codigo": situacao},
-                             same_element=True)
+    return _companies_with(spark, root, {"uf": uf, "situacao_cadastral": situacao})
 
 
 FIND_ALL_SAME_ELEMENT_SQL = f"""
