@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpreg.catalog import read_table
 from corpreg.operators.components import connected_components
+from corpreg.session import staged
 
 
 def ownership_links(socios: DataFrame) -> DataFrame:
@@ -51,3 +52,36 @@ reached AS (
 SELECT root AS cnpj_basico, min(other) AS group_id, count(*) AS n_companies
 FROM reached GROUP BY root
 """
+
+
+OWNER = ["identificador_de_socio", "nome_do_socio", "cnpj_ou_cpf_do_socio"]
+
+
+def end_owners(socios: DataFrame) -> DataFrame:
+    """Who finally stands behind each company, over any chain of companies that own it.
+
+    Partners that are companies with partners of their own pass on their owners; all others are
+    end owners. Returns ``cnpj_basico``, the owner's three columns and ``n_links``, the fewest
+    companies between them. Each round carries owners found in the last one over one more
+    link, so there are as many as the longest shortest chain, and circles end by themselves.
+    """
+    known = socios.select(F.col("cnpj_basico").alias("owner")).distinct()
+    links = staged(ownership_links(socios).join(known, "owner", "left_semi"), "links")
+    company = F.substring("cnpj_ou_cpf_do_socio", 1, 8)
+    is_link = ((F.col("identificador_de_socio") == "1")
+               & F.col("cnpj_ou_cpf_do_socio").rlike(r"^[0-9]{14}\z"))
+    named = socios.select("cnpj_basico", *OWNER, F.when(is_link, company).alias("owner")).distinct()
+    found = new = staged(named.join(known, "owner", "left_anti").select(
+        "cnpj_basico", *OWNER, F.lit(0).alias("n_links")), "owners")
+    while not new.isEmpty():
+        passed = new.withColumnRenamed("cnpj_basico", "owner").join(links, "owner").select(
+            F.col("owned").alias("cnpj_basico"), *OWNER, (F.col("n_links") + 1).alias("n_links"))
+        seen = [passed[c].eqNullSafe(found[c]) for c in ["cnpj_basico", *OWNER]]
+        new = staged(passed.distinct().join(found, seen, "left_anti"), "owners")
+        found = found.unionByName(new)
+    return found
+
+
+def ultimate_owners(spark: SparkSession, root: str) -> DataFrame:
+    """The people and other end owners of every company, with the fewest links to each."""
+    return end_owners(read_table(spark, root, "socios"))

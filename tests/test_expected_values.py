@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from corpreg.plans import checks, documents, ingest, listings
+from corpreg.plans import checks, documents, extracts, ingest, listings
 from corpreg.specs import REGISTRY
 from test_archives import _manifest, _zip
 
@@ -112,3 +112,25 @@ def test_profile(spark, root):
     assert [(r.n_rows, r.n_cols, r.position, r.column, r.type) for r in
             sorted(rows, key=lambda r: r.position)][1] == (1, 7, 2, "opcao_pelo_simples", "string")
     assert len(rows) == 7 and all(r.bytes > 0 for r in rows)
+
+
+def test_flat_extracts(spark, root, tmp_dir):
+    rows = {r.cnpj: r.asDict() for r in extracts.flat_extracts(spark, root, tmp_dir).collect()}
+    assert rows.keys() == {"11111111000191", "11111111000272", "33333333000100"}
+    head, orphan = rows["11111111000191"], rows["33333333000100"]
+    assert head | {"correio_eletronico": None} == {
+        "cnpj": "11111111000191", "razao_social": "PADARIA SOL LTDA",
+        "natureza": "Sociedade Limitada", "capital": Decimal("1234.50"), "nome_fantasia": "SOL",
+        "situacao_cadastral": "02", "motivo": None, "inicio": None, "atividade": "Padaria",
+        "uf": "SP", "municipio": "SAO PAULO", "pais": None, "ddd1": None, "telefone1": None,
+        "correio_eletronico": None, "optante_simples": True, "optante_mei": False}
+    assert orphan["razao_social"] is orphan["optante_simples"] is orphan["uf"] is None
+    first = spark.read.text(f"{tmp_dir}/extract=vRJ").first()[0]
+    assert first.startswith('"cnpj";"razao_social"') or first.startswith("cnpj;razao_social")
+
+
+def test_only_real_days_are_dates(spark):
+    days = ["20240229", "20230229", "00000000", "0", "2024-1-1", None, "99999999"]
+    df = spark.createDataFrame([(d,) for d in days], "d string")
+    assert [str(r[0]) for r in df.select(extracts.real_day("d")).collect()] == [
+        "2024-02-29", *["None"] * 6]

@@ -2,7 +2,7 @@
 
 import random
 
-from corpreg.plans.ownership import grouped_companies, ownership_links
+from corpreg.plans.ownership import end_owners, grouped_companies, ownership_links
 
 
 def grouped(spark, links):
@@ -46,3 +46,22 @@ def test_only_full_company_ids_make_links(spark):
     socios = spark.createDataFrame(rows, "cnpj_basico string, identificador_de_socio string, "
                                          "cnpj_ou_cpf_do_socio string")
     assert [tuple(r) for r in ownership_links(socios).collect()] == [("00000001", "00000002")]
+
+
+def test_end_owners_over_chains_and_circles(spark):
+    def owned_by(root):
+        return ("1", f"company {root}", f"{root:08}000100")
+
+    # Made-up partners: 1 is owned by 2, 2 by 3 and a person, 3 by 1 and a person; 4 owns itself
+    # only; 5 belongs to a company without partners, twice, and to 2.
+    ann, bob, far = ("2", "ANN", None), ("2", "BOB", "***1**"), owned_by(99)
+    rows = [(1, *owned_by(2)), (2, *owned_by(3)), (2, *ann), (3, *owned_by(1)), (3, *bob),
+            (4, *owned_by(4)), (5, *far), (5, *far), (5, *owned_by(2)), (5, *ann)]
+    socios = spark.createDataFrame(
+        [(f"{root:08}", *owner) for root, *owner in rows],
+        "cnpj_basico string, identificador_de_socio string, nome_do_socio string, "
+        "cnpj_ou_cpf_do_socio string")
+    found = end_owners(socios).collect()
+    assert sorted((int(r[0]), r[2], r[4]) for r in found) == [
+        (1, "ANN", 1), (1, "BOB", 2), (2, "ANN", 0), (2, "BOB", 1), (3, "ANN", 2), (3, "BOB", 0),
+        (5, "ANN", 0), (5, "BOB", 2), (5, "company 99", 0)]
