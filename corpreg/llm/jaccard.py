@@ -260,13 +260,13 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     if that id does.
     """
     found = staged(near_duplicates(docs, rule).select("doc_id", "component_id"), "components")
-    gone = found.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    again = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    # Only texts of repeated ids are shuffled.
-    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        kept.join(again, "doc_id", "left_semi").select(*docs.columns)
+    # Small tables of ids, written so that Spark knows their sizes and need not shuffle texts.
+    gone = staged(found.where("doc_id != component_id").select("doc_id"), "near-copies")
+    again = staged(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    once = docs.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        docs.join(again, "doc_id", "left_semi").select(*docs.columns)
         .dropDuplicates(["doc_id", "text"]))
+    return once.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def ninety_percent_components(spark: SparkSession, root: str) -> DataFrame:
