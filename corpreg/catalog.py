@@ -28,7 +28,3 @@ def read_spec(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     from corpreg.sources.parquet import scan_parquet
 
     return scan_parquet(spark, table_path(root, spec.name), spec)
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
-    return tuple(read_table(spark, root, n) for n in names)

@@ -53,16 +53,6 @@ def width_violations(df: DataFrame, spec: TableSpec, key: Iterable[str] | None =
             .select(*key, F.inline("_v")))
 
 
-def count_width_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Number of over-width values of a table, as a one-row frame ``width_violations``."""
-    widths = spec.width_of()
-    total = F.lit(0).cast("bigint")
-    for c, w in widths.items():
-        total = total + F.when(F.char_length(F.rtrim(F.col(c))) > w, 1).otherwise(0)
-    return df.select(total.alias("_n")).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
-                                              .alias("width_violations"))
-
-
 def count_key_violations(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Rows whose key has a null part or is shared with another row, as one-row frame."""
     v = key_violations(df, keys)

@@ -203,7 +203,7 @@ def parse_archive(data, n_cols: int, dialect: Dialect = REGISTRY_DIALECT
     yield None, None, "ok", None, n
 
 
-def _parser(n_cols_by_table: dict[str, int], dialect: Dialect, batch_rows: int):
+def parser(n_cols_by_table: dict[str, int], dialect: Dialect, batch_rows: int):
     arrow_schema = pa.schema([
         ("path", pa.string()), ("table", pa.string()), ("record", pa.int64()),
         ("fields", pa.list_(pa.string())), ("status", pa.string()),
@@ -265,7 +265,7 @@ def parse_archives(routed: DataFrame, specs: Iterable[TableSpec] = REGISTRY,
     n_cols = {s.name: len(s.columns) for s in specs}
     source_cols = [c for c in ("content", "location") if c in routed.columns]
     return routed.select("path", "table", *source_cols).mapInArrow(
-        _parser(n_cols, dialect, batch_rows), PARSED_SCHEMA)
+        parser(n_cols, dialect, batch_rows), PARSED_SCHEMA)
 
 
 def stage(parsed: DataFrame, path: str) -> None:

@@ -56,7 +56,7 @@ class Shards:
         return sorted(found, key=lambda archive: archive.path)
 
     def rows(self, archive: Archive) -> Iterator[pa.RecordBatch]:
-        parse = arc._parser(self.columns, REGISTRY_DIALECT, arc.BATCH_ROWS)
+        parse = arc.parser(self.columns, REGISTRY_DIALECT, arc.BATCH_ROWS)
         return parse(iter([pa.RecordBatch.from_pylist([
             {"path": archive.path, "table": table, "location": archive.location}
             for table in archive.tables])]))

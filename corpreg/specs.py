@@ -172,11 +172,3 @@ PARTNER_TYPE_LABELS = {"1": "Pessoa Jurídica", "2": "Pessoa Física", "3": "Est
 
 # Trigram similarity threshold used by the fuzzy filters by default.
 DEFAULT_SIMILARITY_THRESHOLD = 0.3
-
-# Schema of the archive manifest table: one row per file of a shard folder.
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), False),
-    T.StructField("modified", T.TimestampType(), True),
-    T.StructField("length", T.LongType(), True),
-    T.StructField("content", T.BinaryType(), True),
-])
