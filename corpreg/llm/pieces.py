@@ -29,7 +29,7 @@ from corpreg.llm.vocabulary import tokenizer_folder
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 # Words remembered by one Python worker, about 250 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 # What an unknown character costs below the worst piece, as sentencepiece sets it.
 UNKNOWN_PENALTY = 10.0
 # Longer words get an agenda of their own.

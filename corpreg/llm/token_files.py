@@ -171,12 +171,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizers: str | None = Non
         .mapInArrow(write, "part long, location string, first_id long, last_id long, "
                            "n_tokens long"), "token-files")
     # One row a file.
-    files = written.orderBy("part").toPandas()
-    files["start"] = files["n_tokens"].cumsum() - files["n_tokens"]
+    files, start = [], 0
+    for file in written.orderBy("part").collect():
+        files.append((file.location, start, file.first_id, file.last_id))
+        start += file.n_tokens
     return TokenFiles(dictionary, docs.sparkSession.createDataFrame(
-        [(r.location, int(r.start), *(None if i != i else int(i) for i in (r.first_id, r.last_id)))
-         for r in files.itertuples()],
-        "location string, start long, first_id long, last_id long"))
+        files, "location string, start long, first_id long, last_id long"))
 
 
 def read_token_files(written: TokenFiles, only: Iterable[int] | None = None) -> DataFrame:
