@@ -49,6 +49,16 @@ def test_top_k_keeps_names_tied_at_the_last_place(spark):
         (1, "6"), (2, "7")]
 
 
+def test_lookup_finds_the_rows_of_a_name_without_a_join(spark):
+    targets = spark.createDataFrame([(str(i), "ALFA BETA") for i in range(5)] + [("9", None)],
+                                    "id string, name string")
+    queries = spark.createDataFrame([("beta alfa",), ("--",), (None,)], "query string")
+    found = search.fuzzy_lookup(queries, targets, "query", "name")
+    assert sorted(map(tuple, found.collect())) == [
+        ("beta alfa", str(i), "ALFA BETA", 1.0) for i in range(5)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fold_removes_case_and_accents(spark):
     df = spark.createDataFrame([("Restaurante São João",)], "s string")
     assert df.select(fold("s")).first()[0] == "restaurante sao joao"
