@@ -59,6 +59,21 @@ def test_lookup_finds_the_rows_of_a_name_without_a_join(spark):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_first_blocks_raise_the_threshold_for_the_others(spark, monkeypatch):
+    monkeypatch.setattr(name_index, "BLOCK_NAMES", 4)
+    monkeypatch.setattr(name_index, "BLOCK_QUERIES", 1)
+    meet, output = name_index._meet, []
+    monkeypatch.setattr(name_index, "_meet", lambda *args: output.append(meet(*args)) or output[-1])
+    names = ["ALFA BETA " + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[:i] for i in range(26)]
+    targets = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    queries = spark.createDataFrame([(names[20],), ("ALFA",)], "query string")
+    best = search.fuzzy_top_k_batch(queries, targets, "query", "name", ["id"], k=3)
+    exact = search.top_k_per_group(search.fuzzy_lookup(queries, targets, "query", "name"), "query",
+                                   [F.col("score").desc(), F.col("id").asc()], 3)
+    assert sorted(map(tuple, best.collect())) == sorted(map(tuple, exact.collect()))
+    assert output[1].where(F.col("query") == names[20]).count() <= 5
+
+
 def test_fold_removes_case_and_accents(spark):
     df = spark.createDataFrame([("Restaurante São João",)], "s string")
     assert df.select(fold("s")).first()[0] == "restaurante sao joao"
