@@ -92,22 +92,32 @@ def judged_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     A row is rejected for a key with a null part (``null_key``), for a key that another row
     shares (``repeated_key``), and for a value over its width (``width``). A table
     with a generated key keeps all copies and has only widths to check.
+
+    Keys are counted first, from their columns alone. Only rows whose key occurs again can be copies
+    or share a key, so only these are compared; where they are few, no other row is shuffled.
     """
     widths = [F.char_length(F.rtrim(F.col(c))) > w for c, w in spec.width_of().items()]
     wide = F.coalesce(F.greatest(*widths, F.lit(False), F.lit(False)), F.lit(False))
-    null_key = shared = F.lit(False)
+    rows = df.select(*spec.columns, F.lit(0).cast("long").alias("copies"),
+                     F.lit(False).alias("_shared"))
+    null_key = F.lit(False)
     if spec.key:
-        df = df.groupBy(*spec.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
-        null_key = F.greatest(*[F.col(c).isNull() for c in spec.key], F.lit(False))
-        repeated = (df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_rows"))
-                    .where("_rows > 1").withColumn("_shared", F.lit(True)).drop("_rows"))
-        df = df.join(repeated, list(spec.key), "left")
-        shared = F.col("_shared").isNotNull()
-    else:
-        df = df.withColumn("copies", F.lit(0).cast("long"))
-    reasons = F.array_compact(F.array(F.when(null_key, "null_key"), F.when(shared, "repeated_key"),
+        key = list(spec.key)
+        null_key = F.greatest(*[F.col(c).isNull() for c in key], F.lit(False))
+        again = staged(df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+                       .select(*[F.col(c).alias(f"_{c}") for c in key]), "repeated-keys")
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+        once = (df.join(again, same, "left_semi").groupBy(*spec.columns)
+                .agg((F.count(F.lit(1)) - 1).alias("copies")))
+        shared = (once.where(~null_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+                  .where("_rows > 1").withColumn("_shared", F.lit(True)).drop("_rows"))
+        compared = once.join(shared, key, "left").select(
+            *spec.columns, "copies", F.col("_shared").isNotNull().alias("_shared"))
+        rows = rows.join(again, same, "left_anti").unionByName(compared)
+    reasons = F.array_compact(F.array(F.when(null_key, "null_key"),
+                                      F.when(F.col("_shared"), "repeated_key"),
                                       F.when(wide, "width")))
-    return df.select(*spec.columns, "copies", reasons.alias("reasons"))
+    return rows.select(*spec.columns, "copies", reasons.alias("reasons"))
 
 
 def load_valid_rows(spark: SparkSession, root: str, target: FolderTarget | None = None,

@@ -103,6 +103,14 @@ def test_rejected_rows_name_every_reason(spark):
                              (None, 0, ("null_key", "width"))])
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(str(i), "1", "00", *[None] * 27) for i in range(9)],
+                                 ESTABELECIMENTOS.schema)
+    plan = serving.judged_rows(rows, ESTABELECIMENTOS)._jdf.queryExecution().executedPlan()
+    others = [line for line in plan.toString().splitlines() if "LeftAnti" in line]
+    assert len(others) == 1 and "BroadcastHashJoin" in others[0]
+
+
 def test_clustered_establishments_filter_by_folder_and_file(spark, sf001, establishments, tmp_dir):
     storage.write_clustered(spark, sf001, f"{tmp_dir}/by-state")
     found = storage.read_clustered(spark, f"{tmp_dir}/by-state", uf="SP", situacao_cadastral="08")
