@@ -69,9 +69,12 @@ def tax_regime(simples: DataFrame, simples_true: str = "S", mei_true: str = "S")
 
 
 def attach_tax_regime(companies: DataFrame, simples: DataFrame) -> DataFrame:
-    """Left join of each company row to its optional regime; null struct without one."""
+    """Left join of each company row to its optional regime; null struct without one.
+
+    Both sides grow with the registry, so they are merged: no task holds a whole table.
+    """
     return (companies.select(KEY, "razao_social")
-            .join(tax_regime(simples), KEY, "left")
+            .join(tax_regime(simples).hint("merge"), KEY, "left")
             .select(KEY, "razao_social", "simples"))
 
 

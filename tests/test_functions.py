@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpreg.functions.columns import decode_enum, format_id, full_id, parse_decimal_comma
 from corpreg.functions.text import fold, similarity
-from corpreg.operators import links, name_index, profile, search, serving, validate
+from corpreg.operators import joins, links, name_index, profile, search, serving, validate
 from corpreg.sinks import files
 from corpreg.sources import delimited
 from corpreg.specs import ESTABELECIMENTOS, STATUS_LABELS
@@ -74,6 +74,17 @@ def test_first_blocks_raise_the_threshold_for_the_others(spark, monkeypatch):
     assert output[1].where(F.col("query") == names[20]).count() <= 5
 
 
+def test_no_task_holds_all_tax_regimes(spark):
+    companies = spark.createDataFrame([("1", "A"), ("1", "B"), ("2", "C")],
+                                      "cnpj_basico string, razao_social string")
+    simples = spark.createDataFrame([("1", "S", None), ("3", "N", "S")], "cnpj_basico string, "
+                                    "opcao_pelo_simples string, opcao_pelo_mei string")
+    joined = joins.attach_tax_regime(companies, simples)
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.razao_social, r.simples and tuple(r.simples)) for r in joined.collect()) == [
+        ("A", (True, None)), ("B", (True, None)), ("C", None)]
+
+
 def test_fold_removes_case_and_accents(spark):
     df = spark.createDataFrame([("Restaurante São João",)], "s string")
     assert df.select(fold("s")).first()[0] == "restaurante sao joao"
