@@ -71,7 +71,11 @@ def end_owners(socios: DataFrame) -> DataFrame:
     is_link = ((F.col("identificador_de_socio") == "1")
                & F.col("cnpj_ou_cpf_do_socio").rlike(r"^[0-9]{14}\z"))
     named = socios.select("cnpj_basico", *OWNER, F.when(is_link, company).alias("owner")).distinct()
-    found = new = staged(named.join(known, "owner", "left_anti").select(
+    # Most owners are people. They need no look at the companies, where a join would send them all,
+    # with their null root, to one task.
+    people = named.where(F.col("owner").isNull())
+    firms = named.where(F.col("owner").isNotNull()).join(known, "owner", "left_anti")
+    found = new = staged(people.unionByName(firms).select(
         "cnpj_basico", *OWNER, F.lit(0).alias("n_links")), "owners")
     while not new.isEmpty():
         passed = new.withColumnRenamed("cnpj_basico", "owner").join(links, "owner").select(

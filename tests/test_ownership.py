@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from corpreg.plans.ownership import end_owners, grouped_companies, ownership_links
 
 
@@ -65,3 +67,20 @@ def test_end_owners_over_chains_and_circles(spark):
     assert sorted((int(r[0]), r[2], r[4]) for r in found) == [
         (1, "ANN", 1), (1, "BOB", 2), (2, "ANN", 0), (2, "BOB", 1), (3, "ANN", 2), (3, "BOB", 0),
         (5, "ANN", 0), (5, "BOB", 2), (5, "company 99", 0)]
+
+
+def test_people_are_spread_over_tasks(spark):
+    rows = [(f"{i % 50:08}", "2", f"MADE-UP PERSON {i}", "***000000**") for i in range(2_000)]
+    socios = spark.createDataFrame(rows, "cnpj_basico string, identificador_de_socio string, "
+                                         "nome_do_socio string, cnpj_ou_cpf_do_socio string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = end_owners(socios)
+        files = found.groupBy(F.input_file_name()).count().collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sum(f["count"] for f in files) == 2_000 and max(f["count"] for f in files) < 1_000
