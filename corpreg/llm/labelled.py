@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, for fitting classifiers."""
+"""Labelled documents, for fitting classifiers: all labels, and bounded samples."""
 
 from __future__ import annotations
 
@@ -14,16 +14,19 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds)) == fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str,
-                    held_out: tuple[int, int] | None = None, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents.
+def known_labels(labels: DataFrame, label: str, held_out: tuple[int, int] | None = None
+                 ) -> DataFrame:
+    """``doc_id`` and ``label`` of all rows in which neither is null.
 
-    ``held_out`` is ``(folds, fold)``: no label of that fold is read. Rows with a null
-    label or id are left out.
+    ``held_out`` is ``(folds, fold)``: no label of that fold is read.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    if held_out:
-        known = known.where(~in_fold("doc_id", *held_out))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return known.where(~in_fold("doc_id", *held_out)) if held_out else known
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str,
+                    held_out: tuple[int, int] | None = None, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents."""
+    chosen = known_labels(labels, label, held_out).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     # At most ``rows`` rows of two numbers are broadcast.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

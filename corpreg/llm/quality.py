@@ -13,13 +13,16 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpreg.llm.labelled import in_fold, labelled_sample
-from corpreg.llm.staging import table
+from corpreg.llm.labelled import in_fold, known_labels
+from corpreg.llm.staging import staged, table
+from corpreg.operators.serving import assign_row_ids
 
-# Preference pairs to fit on, and the score at the quantile from which documents pass.
+# Preference pairs to fit on at least, and the score at the quantile from which documents pass.
 PAIRS = 100_000
 ACCEPTED = 0.7
 HELD_OUT = (4, 2)
@@ -55,48 +58,89 @@ class Preference:
         return 1 / (1 + np.exp(-np.clip(worth + np.log(ACCEPTED / (1 - ACCEPTED)), -30, 30)))
 
 
-def fit_preferences(values: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Preference:
-    """Fit on pairs of a document labelled 1 and one labelled 0.
+def _measured(texts: pa.Array) -> np.ndarray:
+    return np.array([measures(text.as_py()) for text in texts]).reshape(len(texts), -1)
+
+
+def _matrix(values: pa.Array) -> np.ndarray:
+    return values.flatten().to_numpy().reshape(len(values), -1)
 
-    The quantile is the one that best tells the labels apart. Without both labels
-    nothing can be compared: every document passes, or none if all are labelled 0.
+
+def preference_pairs(numbered: DataFrame, bad: int, good: int, least: int = PAIRS) -> DataFrame:
+    """Differences in measures, ``features``, and whether the first of the two is preferred.
+
+    ``numbered`` has ``row``, ``label`` and ``values``: first the ``bad`` rows labelled 0, from 1 on,
+    then the ``good`` ones. Every row is in a pair. Those of the commoner label meet one of the other
+    each, or more until there are ``least`` pairs, or all there are.
     """
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        return Preference(np.zeros(values.shape[1]), 1.0 if len(bad) else 0.0)
-    rng = np.random.default_rng(0)
-    difference = values[rng.choice(good, pairs)] - values[rng.choice(bad, pairs)]
-    weights = np.zeros(values.shape[1])
-    for _ in range(25):  # Newton's method on the logistic loss
-        chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ (1 - chance) / pairs - 1e-4 * weights
-        curve = (difference * (chance * (1 - chance))[:, None]).T @ difference / pairs
-        step = np.linalg.solve(curve + 1e-4 * np.eye(len(weights)), slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    worth = values @ weights
-    levels = np.quantile(worth, np.linspace(0, 1, 201))
-    right = [(worth[good] >= t).mean() + (worth[bad] < t).mean() for t in levels]
-    return Preference(weights, float(levels[int(np.argmax(right))]))
+    many, few = max(bad, good), min(bad, good)
+    common = int(good > bad)
+    at = F.col("row") - F.when(F.col("label") == 1, bad + 1).otherwise(1)
+    rows = numbered.select("label", "values", at.alias("at"))
+    turns = F.explode(F.sequence(F.lit(0), F.lit(min(few, -(-least // many)) - 1)))
+    first = (rows.where(F.col("label") == common).select("at", "values", turns.alias("turn"))
+             .select("values", (F.col("at") + F.col("turn")).alias("sum"))
+             .select("values", (F.col("sum") % few).alias("at"),
+                     (F.col("sum") % 2).alias("swapped")))
+    other = rows.where(F.col("label") != common).select("at", F.col("values").alias("others"))
+    sign = 1 - 2 * F.col("swapped")
+    return first.join(other, "at").select(
+        array_to_vector(F.zip_with("values", "others", lambda x, y: (x - y) * sign))
+        .alias("features"),
+        (F.col("swapped") != common).cast("double").alias("preferred"))
+
+
+def best_threshold(numbered: DataFrame, weights: np.ndarray, bad: int, good: int) -> float:
+    """The quantile of worth that best tells the labels apart, counted over all rows."""
+    @F.arrow_udf("double")
+    def worth(values: pa.Array) -> pa.Array:
+        return pa.array(_matrix(values) @ weights)
 
+    rows = staged(numbered.select("label", worth("values").alias("worth")), "worth")
+    levels = np.unique(rows.approxQuantile("worth", np.linspace(0, 1, 201).tolist(), 0.001))
 
-def _measured(texts: pa.Array) -> np.ndarray:
-    return np.array([measures(text.as_py()) for text in texts]).reshape(len(texts), -1)
+    @F.arrow_udf("int")
+    def levels_reached(worths: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(levels, worths.to_numpy(), side="right"), pa.int32())
+
+    reached = np.zeros((2, len(levels) + 1))
+    for row in rows.groupBy("label", levels_reached("worth").alias("n")).count().collect():
+        reached[row["label"], row["n"]] = row["count"]
+    below = reached.cumsum(axis=1)[:, :-1]
+    return float(levels[int(np.argmax(below[0] / bad - below[1] / good))])
+
+
+def fit_preferences(rows: DataFrame) -> Preference:
+    """Fit on pairs of a document labelled 1 and one labelled 0, in which all of them take part.
+
+    ``rows`` has ``doc_id``, ``label`` and ``values``. Without both labels nothing can be
+    compared: every document passes, or none if all are labelled 0.
+    """
+    numbered = assign_row_ids(rows.where("label IN (0, 1)").withColumn("mixed", F.xxhash64("doc_id")),
+                              ["label", "mixed", "doc_id"], "row")
+    counts = {row["label"]: row["count"] for row in numbered.groupBy("label").count().collect()}
+    bad, good = counts.get(0, 0), counts.get(1, 0)
+    if not bad or not good:
+        return Preference(np.zeros(len(measures(""))), 1.0 if bad else 0.0)
+    pairs = staged(preference_pairs(numbered, bad, good), "pairs")
+    # The logistic function of a difference in worth, so there is no intercept.
+    fitted = LogisticRegression(labelCol="preferred", fitIntercept=False, standardization=False,
+                                regParam=1e-4).fit(pairs)
+    weights = fitted.coefficients.toArray()
+    return Preference(weights, best_threshold(numbered, weights, bad, good))
 
 
 def train(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int] | None = None
           ) -> Preference:
-    """Fit on the labelled sample of ``docs``; only its measures reach the driver."""
+    """Fit on all labelled rows of ``docs``. Texts are measured first, so that none is shuffled."""
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(list(_measured(texts)), pa.list_(pa.float64()))
 
-    rows = (labelled_sample(docs, labels, "quality", held_out)
-            .select(measure("text").alias("values"), "label").toPandas())
-    width = len(measures(""))
-    values = np.array(rows["values"].tolist(), float).reshape(-1, width)
-    return fit_preferences(values, rows["label"].to_numpy())
+    known = known_labels(labels, "quality", held_out)
+    used = docs.where(~in_fold("doc_id", *held_out)) if held_out else docs
+    return fit_preferences(used.select("doc_id", measure("text").alias("values"))
+                           .join(known, "doc_id"))
 
 
 def quality_score(model: Preference, text: str = "text") -> Column:

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpreg.llm import quality, toxicity
 
@@ -32,6 +33,17 @@ def test_quality_on_held_out_documents(labelled):
     assert right >= 0.97 * len(rows) and all(0 <= r.s <= 1 for r in rows)
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts; the only three junk ones have the greatest id hashes of 20,100.
+    ids = spark.range(20_100).select(F.col("id").alias("doc_id"))
+    junk = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(3).collect()]
+    bad = F.col("doc_id").isin(junk)
+    docs = ids.withColumn("text", F.when(bad, "BUY!! NOW!! 5 5 5").otherwise("a plain short line"))
+    model = quality.train(docs, ids.withColumn("quality", (~bad).cast("int")))
+    dropped = docs.where(quality.quality_score(model) < quality.ACCEPTED).collect()
+    assert sorted(r.doc_id for r in dropped) == sorted(junk)
+
+
 def test_toxicity_on_held_out_documents(labelled):
     docs, labels = labelled
     model = toxicity.train(docs, labels, toxicity.HELD_OUT)
