@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from corpreg.sinks.files import remove_own_output
 
+# Entries of the search index that one task sorts and writes.
+INDEX_ENTRIES = 500_000
+
 
 @dataclass(frozen=True)
 class ReplaceResult:
@@ -88,8 +91,10 @@ def publish_index(entries: DataFrame, path: str) -> None:
     """Write search entries (``field``, ``value``, ``_id``), replacing the index at ``path``.
 
     Rows are dealt by ranges of all three columns, so a value that half of all documents
-    share is spread over tasks like any other.
+    share is spread over tasks like any other. The number of tasks follows that of entries, which
+    are small: by their size alone, a few tasks would get them all.
     """
     order = ["field", "value", "_id"]
-    (entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = 1 + entries.count() // INDEX_ENTRIES
+    (entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("field").parquet(path))

@@ -119,3 +119,13 @@ def test_a_folder_of_shards_is_a_table(spark, tmp_dir):
         ("2025-07/Empresas0.zip", "empresas", "ok", None, 2),
         ("2025-07/more/Socios0.zip", "socios", "failed", "unreadable", None)}
     assert {r.cnpj_basico for r in good_rows(parsed, EMPRESAS).collect()} == {"1", "2"}
+
+
+def test_index_tasks_follow_the_number_of_entries(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(collection, "INDEX_ENTRIES", 500)
+    entries = spark.range(10_000).selectExpr("'uf' AS field", "'SP' AS value",
+                                             "lpad(id, 8, '0') AS _id")
+    collection.publish_index(entries, f"{tmp_dir}/index")
+    files_of = spark.read.parquet(f"{tmp_dir}/index").groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files_of) == 10_000
+    assert max(f["count"] for f in files_of) < 1_500
