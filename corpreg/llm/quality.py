@@ -116,8 +116,9 @@ def fit_preferences(rows: DataFrame) -> Preference:
     ``rows`` has ``doc_id``, ``label`` and ``values``. Without both labels nothing can be
     compared: every document passes, or none if all are labelled 0.
     """
-    numbered = assign_row_ids(rows.where("label IN (0, 1)").withColumn("mixed", F.xxhash64("doc_id")),
-                              ["label", "mixed", "doc_id"], "row")
+    # Numbering reads its rows twice, so they are measured before.
+    rows = staged(rows.where("label IN (0, 1)").withColumn("mixed", F.xxhash64("doc_id")), "measured")
+    numbered = assign_row_ids(rows, ["label", "mixed", "doc_id"], "row")
     counts = {row["label"]: row["count"] for row in numbered.groupBy("label").count().collect()}
     bad, good = counts.get(0, 0), counts.get(1, 0)
     if not bad or not good:
