@@ -7,6 +7,7 @@ word, so a text's encoding is that of its words, and words seen before are looke
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import heapq
 import math
@@ -15,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,6 +32,8 @@ MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 # Words remembered by one Python worker, about 250 bytes each.
 REMEMBERED = 700_000
+# Texts encoded at a time. More new words are merged side by side in larger runs.
+TEXT_BYTES = 4 << 20
 # What an unknown character costs below the worst piece, as sentencepiece sets it.
 UNKNOWN_PENALTY = 10.0
 # Longer words get an agenda of their own.
@@ -86,7 +90,8 @@ class MergeEncoder:
         by_score = sorted(set(model.scores.values()), reverse=True)
         place = {score: i for i, score in enumerate(by_score)}
         self.order = {piece: place[score] for piece, score in model.scores.items()}
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self.known: dict[str, list[int]] = {}
+        self.decimals: dict[str, str] = {}
 
         ids = model.ids
         pairs = {(ids[piece[:i]] << 32) + ids[piece[i:]]: piece for piece in ids
@@ -177,26 +182,33 @@ class MergeEncoder:
             if min(found) < 0:
                 found = [i for s in found for i in ([s] if s >= 0 else [
                     self.model.bytes[b] for b in chr(-1 - s).encode()])]
-            self.known[word] = found, ",".join(map(str, found))
+            self.known[word], self.decimals[word] = found, ",".join(map(str, found))
         if self.library:
             # The library puts a marker before a text and takes blanks for markers.
             texts = {word[1:].replace(MARKER, " "): word for word in words if word != MARKER}
             for (text, word), ids in zip(texts.items(),
                                          self.library.encode(list(texts), num_threads=1)):
-                if ids != self.known[word][0]:
+                if ids != self.known[word]:
                     raise ValueError(f"the ids of {text[:50]!r} differ from the library's")
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], str]]:
         """Each text's ids, as a list and as decimals with commas."""
-        split = [split_words(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
-        out = []
-        for words in split:
-            found = [self.known[word] for word in words]
-            out.append(([i for ids, _ in found for i in ids], ",".join([s for _, s in found])))
-        return out
+        # Very many small lists are made and kept here, none in a circle: looking for circles among
+        # them time and again would take a fifth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            split = [split_words(text) for text in texts]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                self.decimals.clear()
+            self.learn(set().union(*split).difference(self.known))
+            ids, decimals = self.known.__getitem__, self.decimals.__getitem__
+            return [(list(chain.from_iterable(map(ids, words))), ",".join(map(decimals, words)))
+                    for words in split]
+        finally:
+            if collecting:
+                gc.enable()
 
 
 class UnigramCounter:
@@ -271,7 +283,7 @@ def encode_documents(docs: DataFrame, folder: str | None = None, keep_ids: bool
         encoder, library = _merge_encoder(path)
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
-            for first, raw in text_chunks(batch, "text"):
+            for first, raw in text_chunks(batch, "text", TEXT_BYTES):
                 texts = [t.decode() for t in raw]
                 encoded = encoder.encode(texts)
                 if check and library.encode(texts, num_threads=1) != [ids for ids, _ in encoded]:
