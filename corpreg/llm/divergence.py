@@ -28,8 +28,11 @@ LEVELS = (4, 8)
 # a kept one stays until its terms are counted whole, so results don't depend on the size.
 LIVE_BITS = 1 << 25
 TOP_TERMS = 200
-# Text that a task counts at a time; its sums are then added up by Spark.
-SLICE_BYTES = 16 << 20
+# Text that a task counts at a time. It adds up the counts of many such slices, and holds so many
+# bytes of them before it hands them on in batches of so many rows.
+SLICE_BYTES = 2 << 20
+COUNTS_BYTES = 16 << 20
+BATCH_ROWS = 1 << 16
 
 # Separators become blanks and capitals small letters; everything else stays.
 _TERM_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20
@@ -56,15 +59,52 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(first, len(texts)), texts
 
 
-def _live(prefixes: pa.Array, lang: str, live: np.ndarray | None) -> np.ndarray:
-    if live is None:
-        return np.ones(len(prefixes), bool)
+def _added_up(counts: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.Table]:
+    """Sum up all columns but ``keys``, over as many tables as fit in ``COUNTS_BYTES``."""
+    waiting, size = [], 0
+
+    def total() -> pa.Table:
+        table = pa.concat_tables(waiting)
+        sums = [name for name in table.column_names if name not in keys]
+        return (table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in sums])
+                .select(keys + [f"{name}_sum" for name in sums]).rename_columns(keys + sums))
+
+    for table in counts:
+        waiting.append(table)
+        size += table.nbytes
+        if size > COUNTS_BYTES:
+            waiting = [total()]
+            size = waiting[0].nbytes
+            # Where little was saved, more text would not save much either.
+            if size > COUNTS_BYTES // 2:
+                yield waiting.pop()
+                size = 0
+                # Arrow would keep what it has freed, and a worker lives on for other tasks.
+                pa.default_memory_pool().release_unused()
+    if waiting:
+        yield total()
+    pa.default_memory_pool().release_unused()
+
+
+def _live(prefixes: pa.Array, lang: str, live: np.ndarray) -> np.ndarray:
     seed = xxhash.xxh64_intdigest(lang.encode(), 42)
     places = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in prefixes.to_pylist()),
                          np.uint64, len(prefixes)) % np.uint64(LIVE_BITS)
     return live[places // np.uint64(64)] >> (places % np.uint64(64)) & np.uint64(1) == 1
 
 
+def _living(counts: pa.Table, column: str, before: int, live: np.ndarray | None
+            ) -> Iterator[pa.Table]:
+    """The rows where the first ``before`` bytes of ``column`` are live, by language."""
+    if live is None:
+        yield counts
+        return
+    for lang in counts["lang"].unique().to_pylist():
+        own = counts.filter(pc.equal(counts["lang"], lang))
+        starts = pc.binary_slice(own[column], 0, before).combine_chunks().dictionary_encode()
+        yield own.filter(pa.array(_live(starts.dictionary, lang, live)[starts.indices.to_numpy()]))
+
+
 def _marked(kept: DataFrame) -> np.ndarray:
     """A bit for each ``lang``, ``prefix``; at most ``LIVE_BITS / 64`` rows reach the driver."""
     place = F.pmod(F.xxhash64("lang", "prefix"), F.lit(LIVE_BITS))
@@ -82,9 +122,7 @@ def count_prefixes(docs: DataFrame, size: int, before: int, live: np.ndarray | N
     Prefixes have ``size`` bytes, or are whole terms of fewer. Those whose first ``before`` bytes
     aren't ``live`` are left out.
     """
-    schema = pa.schema([("lang", pa.string()), ("prefix", pa.binary()), ("n", pa.int64())])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch, texts in _slices(batches):
             text, term, terms = coded_terms(texts)
             starts = pc.binary_slice(terms, 0, size).dictionary_encode()
@@ -98,20 +136,20 @@ def count_prefixes(docs: DataFrame, size: int, before: int, live: np.ndarray | N
             for i, name in enumerate(langs.dictionary.to_pylist()):
                 n = np.bincount(prefix[lang == i], minlength=len(prefixes))
                 found = prefixes.take(pa.array(np.flatnonzero(n)))
-                yield pa.record_batch(
-                    [pa.array([name] * len(found), pa.string()), found, pa.array(n[n > 0])],
-                    schema=schema).filter(pa.array(_live(pc.binary_slice(found, 0, before), name,
-                                                         live)))
+                yield pa.table({"lang": pa.array([name] * len(found), pa.string()),
+                                "prefix": found, "n": n[n > 0]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _added_up(count(batches), ["lang", "prefix"]):
+            for kept in _living(counts, "prefix", before, live):
+                yield from kept.to_batches(BATCH_ROWS)
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, prefix binary, n long")
+    return docs.select("lang", "text").mapInArrow(add_up, "lang string, prefix binary, n long")
 
 
 def count_terms(docs: DataFrame, before: int, live: np.ndarray) -> DataFrame:
     """``lang``, ``source``, ``term``, ``documents``, ``uses`` of live terms; a task's own sums."""
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
-                        ("documents", pa.int64()), ("uses", pa.int64())])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch, texts in _slices(batches):
             text, term, terms = coded_terms(texts)
             size = max(len(terms), 1)
@@ -126,22 +164,20 @@ def count_terms(docs: DataFrame, before: int, live: np.ndarray) -> DataFrame:
                                          return_counts=True)
             _, uses = np.unique(group[text] * size + term, return_counts=True)
             group, term = np.divmod(place, size)
-            keep = np.zeros(len(term), bool)
-            for lang in {lang for lang, _ in numbers}:
-                own = np.array([other == lang for other, _ in numbers])[group]
-                used = np.flatnonzero(np.bincount(term[own], minlength=size))
-                living = np.zeros(size, bool)
-                living[used] = _live(pc.binary_slice(terms.take(pa.array(used)), 0, before), lang,
-                                     live)
-                keep[own] = living[term[own]]
             langs, sources = (pa.array(names, pa.string()) for names in zip(*numbers))
-            yield pa.record_batch(
-                [langs.take(pa.array(group)), sources.take(pa.array(group)),
-                 terms.take(pa.array(term)).cast(pa.string()), pa.array(documents), pa.array(uses)],
-                schema=schema).filter(pa.array(keep))
+            yield pa.table({"lang": langs.take(pa.array(group)),
+                            "source": sources.take(pa.array(group)),
+                            "term": terms.take(pa.array(term)), "documents": documents,
+                            "uses": uses})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _added_up(count(batches), ["lang", "source", "term"]):
+            for kept in _living(counts, "term", before, live):
+                named = kept.set_column(2, "term", kept["term"].cast(pa.string()))
+                yield from named.to_batches(BATCH_ROWS)
 
     return docs.select("lang", "source", "text").mapInArrow(
-        count, "lang string, source string, term string, documents long, uses long")
+        add_up, "lang string, source string, term string, documents long, uses long")
 
 
 def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS,

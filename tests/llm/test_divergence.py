@@ -1,4 +1,5 @@
 import duckdb
+import pyarrow as pa
 import pytest
 
 from corpreg.llm import divergence
@@ -58,3 +59,27 @@ def test_prefixes_in_too_few_documents_are_dropped(spark):
     live = divergence._marked(counted.where("`sum(n)` >= 3"))
     longer = divergence.count_prefixes(docs, 6, 4, live).collect()
     assert {bytes(r.prefix) for r in longer} == {b"shared", b"shares"}
+
+
+def test_counts_of_many_slices_are_added_up_in_bounded_memory(monkeypatch):
+    slices = [pa.table({"lang": ["en", "en"], "prefix": [b"both", b"%04d" % i], "n": [2, 1]})
+              for i in range(400)]
+    sizes = []
+    for limit in (1 << 20, 2_000):
+        monkeypatch.setattr(divergence, "COUNTS_BYTES", limit)
+        tables = list(divergence._added_up(iter(slices), ["lang", "prefix"]))
+        rows = [row for table in tables for row in table.to_pylist()]
+        assert sum(row["n"] for row in rows if row["prefix"] == b"both") == 800
+        assert sum(row["n"] for row in rows if row["prefix"] != b"both") == 400
+        assert all(table.nbytes <= limit + slices[0].nbytes for table in tables)
+        sizes.append(len(tables))
+    assert sizes[0] == 1 < sizes[1]
+
+
+def test_a_task_counts_a_term_once_for_all_its_slices(spark):
+    # 22 MB of made-up text, more than a task splits into terms at a time.
+    docs = spark.range(0, 220, 1, 1).selectExpr(
+        "'en' AS lang", "'a' AS source", "repeat('shared words ', 8000) AS text")
+    live = divergence._marked(spark.createDataFrame([("en", b"shar")], "lang string, prefix binary"))
+    assert [tuple(row) for row in divergence.count_terms(docs, 4, live).collect()] == [
+        ("en", "a", "shared", 220, 220 * 8000)]
